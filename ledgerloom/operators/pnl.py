@@ -22,7 +22,8 @@ from ledgerloom.functions.formatting import ratio
 
 SUM_TYPE = "decimal(38,4)"
 
-_ZERO = F.lit(0).cast("decimal(18,4)")
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(18,4)")
 
 # Pivot columns of the standard chart of accounts: (output column, account).
 PIVOT_ACCOUNTS = (
@@ -37,7 +38,7 @@ PIVOT_ACCOUNTS = (
 def _role_sum(roles: AccountRoles, role: str) -> Column:
     accounts = roles.accounts(role)
     cond = F.col("account").isin(accounts) if accounts else F.lit(False)
-    return F.sum(F.when(cond, F.col("value")).otherwise(_ZERO)).cast(SUM_TYPE)
+    return F.sum(F.when(cond, F.col("value")).otherwise(_zero())).cast(SUM_TYPE)
 
 
 def _role_sums(rows: DataFrame, keys: list[str], roles: AccountRoles) -> DataFrame:
@@ -74,7 +75,7 @@ def pnl_by_month(actuals: DataFrame, roles: AccountRoles, keys: Sequence[str] =
 def account_pivot(actuals: DataFrame, keys: list[str], accounts=PIVOT_ACCOUNTS) -> DataFrame:
     """Month x account table: one column per named account, duplicates summed, holes 0."""
     aggs = [
-        F.sum(F.when(F.col("account") == F.lit(account), F.col("value")).otherwise(_ZERO)).cast(SUM_TYPE).alias(name)
+        F.sum(F.when(F.col("account") == F.lit(account), F.col("value")).otherwise(_zero())).cast(SUM_TYPE).alias(name)
         for name, account in accounts
     ]
     return actuals.groupBy(*keys).agg(*aggs)
