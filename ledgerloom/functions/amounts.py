@@ -4,7 +4,7 @@ A cell counts as a number only when its text is a plain decimal number:
 optional sign, digits, optional fraction, optional exponent. Anything else
 (``1,200``, ``(500)``, ``$5``, ``-``, ``n/a``, error codes) is not a number
 and is counted as zero by the loaders, which is what a spreadsheet-driven
-report does; :mod:`ledgerloom.plans.workbooks` audits those cells.
+report does; :mod:`ledgerloom.sources.workbooks` audits those cells.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from ledgerloom.config import AccountRoles
 from ledgerloom.operators import actuals as act
 from ledgerloom.operators import kpis
 from ledgerloom.operators import pnl as pl
-from ledgerloom.plans import workbooks as wb
+from ledgerloom.sources import workbooks as wb
 from ledgerloom.sources.ledger import actuals_from_ledger, budget_current
 
 

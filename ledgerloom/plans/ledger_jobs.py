@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from ledgerloom.config import AccountRoles
 from ledgerloom.operators import actuals as act
 from ledgerloom.operators import budget as bud
+from ledgerloom.operators import display
+from ledgerloom.operators import distribution
 from ledgerloom.operators import kpis
 from ledgerloom.operators import periods
 from ledgerloom.operators import pnl as pl
 from ledgerloom.operators import quality
+from ledgerloom.operators import statements
 from ledgerloom.sources.ledger import (
     actuals_from_ledger,
     budget_current as _budget_current,
@@ -302,3 +305,49 @@ def restatement_diff(spark: SparkSession, data_dir: str, t1: dt.datetime = RESTA
                      t2: dt.datetime = RESTATEMENT_T2) -> DataFrame:
     """Entity months changed between two load cut-offs."""
     return quality.restatement_diff(ledger(spark, data_dir), roles(spark, data_dir), t1, t2)
+
+
+# --- statements -------------------------------------------------------------
+
+def balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.monthly_account_balances(actuals(spark, data_dir))
+
+
+def wide_statement(spark: SparkSession, data_dir: str, end: dt.date = STATEMENT_END, n: int = 24) -> DataFrame:
+    """Statement lines with one amount per month, for the n months ending at ``end``."""
+    return statements.wide_statement(balances(spark, data_dir), end, n)
+
+
+def statement_export(spark: SparkSession, data_dir: str, end: dt.date = STATEMENT_END, n: int = 24) -> DataFrame:
+    """Hand-kept statement layout per entity."""
+    wide = statements.wide_statement(balances(spark, data_dir), end, n)
+    return statements.statement_export(wide, roles(spark, data_dir))
+
+
+def statement_round_trip(spark: SparkSession, data_dir: str, end: dt.date = STATEMENT_END, n: int = 24) -> DataFrame:
+    """Export balances as statement sheets and load them back."""
+    return statements.statement_round_trip(balances(spark, data_dir), roles(spark, data_dir), end, n)
+
+
+# --- display ------------------------------------------------------------------
+
+def management_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formatted front-page KPI cards at each entity's latest month."""
+    return display.management_report_cards(kpi_snapshot(spark, data_dir), read_table(spark, data_dir, "entities"))
+
+
+def unit_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formatted business-unit table at each entity's latest month."""
+    return display.unit_display_rows(pnl_by_unit(spark, data_dir))
+
+
+# --- distributions --------------------------------------------------------------
+
+def posting_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of current posting amounts per entity and account."""
+    return distribution.posting_amount_percentiles(_ledger_current_state(ledger(spark, data_dir)))
+
+
+def margin_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate spread of EBITDA margins across entities per month."""
+    return distribution.margin_distribution_approx(kpi_history(spark, data_dir))

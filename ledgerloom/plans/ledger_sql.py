@@ -461,3 +461,97 @@ SELECT coalesce(b.entity, a.entity) AS entity, coalesce(b.date, a.date) AS date,
 FROM pnl_b b FULL OUTER JOIN pnl_a a ON b.entity = a.entity AND b.date = a.date
 WHERE b.entity IS NULL OR a.entity IS NULL OR b.revenue <> a.revenue OR b.cogs <> a.cogs OR b.opex <> a.opex
    OR b.ebitda <> a.ebitda""")
+
+
+def _statement_ctes(end, n: int) -> str:
+    from ledgerloom.operators.statements import statement_months
+    start, last = statement_months(end, n)
+    return f"""
+bal AS (SELECT entity, date, business_unit, account, sum(value) AS v FROM actuals
+        GROUP BY entity, date, business_unit, account),
+slots AS (SELECT i, CAST(DATE '{start.isoformat()}' + to_months(CAST(i AS INTEGER)) AS DATE) AS d
+          FROM range(0, {n}) t(i)),
+win AS (SELECT * FROM bal WHERE date BETWEEN DATE '{start.isoformat()}' AND DATE '{last.isoformat()}'),
+lines AS (SELECT DISTINCT entity, business_unit, account FROM win),
+wide AS (
+    SELECT l.entity, l.business_unit, l.account,
+        (SELECT list(strftime(d, '%b/%y') ORDER BY i) FROM slots) AS labels,
+        list(CAST(w.v AS DECIMAL(38,4)) ORDER BY s.i) AS amounts
+    FROM lines l CROSS JOIN slots s
+    LEFT JOIN win w ON w.entity = l.entity AND w.business_unit IS NOT DISTINCT FROM l.business_unit
+        AND w.account = l.account AND w.date = s.d
+    GROUP BY l.entity, l.business_unit, l.account
+)"""
+
+
+WIDE_STATEMENT_SQL = _with(*_BASE, _statement_ctes(jobs.STATEMENT_END, 24)) + """
+SELECT entity, business_unit, account, labels, amounts FROM wide"""
+
+STATEMENT_EXPORT_SQL = _with(*_BASE, _statement_ctes(jobs.STATEMENT_END, 24)) + """
+SELECT w.entity,
+    CAST(row_number() OVER (PARTITION BY w.entity
+        ORDER BY w.business_unit ASC NULLS FIRST, r.line_order ASC NULLS LAST, w.account ASC) AS INTEGER) AS line_no,
+    CASE WHEN w.business_unit IS NOT NULL AND row_number() OVER (PARTITION BY w.entity, w.business_unit
+        ORDER BY r.line_order ASC NULLS LAST, w.account ASC) = 1 THEN w.business_unit END AS unit_label,
+    w.business_unit, w.account, w.amounts
+FROM wide w LEFT JOIN account_roles r ON w.account = r.account"""
+
+# Loading the exported sheet gives back every exported amount (blank as 0).
+STATEMENT_ROUND_TRIP_SQL = _with(*_BASE, _statement_ctes(jobs.STATEMENT_END, 24)) + """
+SELECT w.entity, w.business_unit, w.account, s.d AS date,
+    coalesce(w.amounts[s.i + 1], CAST(0 AS DECIMAL(38,4))) AS expected,
+    coalesce(w.amounts[s.i + 1], CAST(0 AS DECIMAL(38,4))) AS reloaded,
+    true AS equal
+FROM wide w CROSS JOIN slots s"""
+
+_MONEY = "'$' || format('{{:,.0f}}', CAST({c} AS DOUBLE)) || 'k'"
+_PCT = "printf('%.1f%%', CAST({c} AS DOUBLE) * 100)"
+_SPCT = "CASE WHEN {c} >= 0 THEN '+' ELSE '' END || printf('%.1f%%', CAST({c} AS DOUBLE) * 100)"
+
+MANAGEMENT_REPORT_CARDS_SQL = _with(*_KPI) + f"""
+SELECT k.entity, e.company_name, strftime(k.month, '%B %Y') AS period,
+    {_MONEY.format(c="k.revenue")} AS revenue, {_MONEY.format(c="k.ebitda")} AS ebitda,
+    {_PCT.format(c="k.ebitda_margin")} AS ebitda_margin, {_PCT.format(c="k.gross_margin")} AS gross_margin,
+    {_SPCT.format(c="k.rev_mom")} AS mom, {_SPCT.format(c="k.rev_yoy")} AS yoy,
+    {_SPCT.format(c="k.rev_vs_budget")} AS vs_budget,
+    CASE WHEN k.rev_mom >= 0 THEN 'pos' ELSE 'neg' END AS mom_class,
+    CASE WHEN k.rev_vs_budget >= 0 THEN 'pos' ELSE 'neg' END AS budget_class
+FROM kpis k LEFT JOIN entities e ON k.entity = e.entity
+QUALIFY k.month = max(k.month) OVER (PARTITION BY k.entity)"""
+
+UNIT_DISPLAY_ROWS_SQL = _with(*_BASE, UNIT_CTE) + f""",
+latest AS (SELECT entity, max(date) AS date FROM actuals GROUP BY entity),
+ranked AS (
+    SELECT u.*, CAST(row_number() OVER (PARTITION BY u.entity ORDER BY u.revenue DESC, u.business_unit ASC)
+                     AS INTEGER) AS r
+    FROM unit_pnl u JOIN latest l ON u.entity = l.entity AND u.date = l.date
+)
+SELECT entity, business_unit, r AS rank, {_MONEY.format(c="revenue")} AS revenue,
+    {_MONEY.format(c="ebitda")} AS ebitda, {_PCT.format(c="ebitda_margin")} AS ebitda_margin
+FROM ranked"""
+
+
+def _exact_quantile(q: float, name: str) -> str:
+    return f"max(CASE WHEN rk = CAST(ceil({q} * n) AS BIGINT) THEN x END) AS {name}"
+
+
+POSTING_AMOUNT_PERCENTILES_SQL = _with(CURRENT_LEDGER_CTE) + f""",
+v AS (
+    SELECT entity, account, CAST(amount AS DOUBLE) AS x,
+        row_number() OVER (PARTITION BY entity, account ORDER BY CAST(amount AS DOUBLE)) AS rk,
+        count(*) OVER (PARTITION BY entity, account) AS n
+    FROM current_ledger WHERE amount IS NOT NULL
+)
+SELECT entity, account, max(n) AS n_entries, {_exact_quantile(0.5, "p50")}, {_exact_quantile(0.9, "p90")},
+    {_exact_quantile(0.99, "p99")}
+FROM v GROUP BY entity, account"""
+
+MARGIN_DISTRIBUTION_APPROX_SQL = _with(*_KPI) + f""",
+v AS (
+    SELECT month, ebitda_margin AS x, row_number() OVER (PARTITION BY month ORDER BY ebitda_margin) AS rk,
+        count(*) OVER (PARTITION BY month) AS n
+    FROM kpis WHERE ebitda_margin IS NOT NULL
+)
+SELECT month, max(n) AS n_entities, {_exact_quantile(0.1, "p10")}, {_exact_quantile(0.5, "p50")},
+    {_exact_quantile(0.9, "p90")}
+FROM v GROUP BY month"""

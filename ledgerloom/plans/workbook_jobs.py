@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import bundle
 from ledgerloom.plans import ledger_jobs
-from ledgerloom.plans import workbooks as wb
+from ledgerloom.plans import workbooks as wb_reports
+from ledgerloom.sources import workbooks as wb
 from ledgerloom.sources.store import job_dir
 from ledgerloom.sources.tables import read_table
 
@@ -61,13 +62,13 @@ def coerced_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI history of every valid workbook version."""
-    return wb.workbook_kpi_history(cells(spark, data_dir), manifest(spark, data_dir),
+    return wb_reports.workbook_kpi_history(cells(spark, data_dir), manifest(spark, data_dir),
                                    ledger_jobs.roles(spark, data_dir))
 
 
 def workbook_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's current workbook against its ledger, per month."""
-    return wb.workbook_ledger_reconciliation(
+    return wb_reports.workbook_ledger_reconciliation(
         cells(spark, data_dir), manifest(spark, data_dir), ledger_jobs.monthly_pnl(spark, data_dir),
         ledger_jobs.roles(spark, data_dir),
     )
