@@ -96,3 +96,19 @@ def merge_additive(spark: SparkSession, path: str, schema: T.StructType, keys: S
         .where(F.col("n") != 0)
     )
     write_buckets(spark, merged, path, schema, todo, batch_id)
+
+
+def replace_entities(spark: SparkSession, path: str, new_rows: DataFrame, changed: DataFrame,
+                     todo: Sequence[int], batch_id: int) -> None:
+    """Replace all rows of the ``changed`` entities in buckets ``todo`` with ``new_rows``.
+
+    Rows of other entities in those buckets are kept. Replacing is
+    idempotent, so a replayed batch rewrites the same buckets identically.
+    """
+    schema = T.StructType([f for f in new_rows.schema.fields if f.name != BUCKET])
+    existing = read_buckets(spark, path, schema, todo)
+    fresh = new_rows.where(F.col(BUCKET).isin(list(todo)))
+    if existing is not None:
+        kept = existing.where(F.col("entity").isNotNull()).join(changed.select("entity"), "entity", "left_anti")
+        fresh = fresh.unionByName(kept.drop(BATCH))
+    write_buckets(spark, fresh, path, schema, todo, batch_id)
