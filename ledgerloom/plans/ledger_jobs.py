@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import AccountRoles
 from ledgerloom.operators import actuals as act
+from ledgerloom.operators import anomaly
 from ledgerloom.operators import budget as bud
 from ledgerloom.operators import display
 from ledgerloom.operators import distribution
+from ledgerloom.operators import forecast
 from ledgerloom.operators import kpis
 from ledgerloom.operators import periods
 from ledgerloom.operators import pnl as pl
@@ -351,3 +353,20 @@ def posting_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate spread of EBITDA margins across entities per month."""
     return distribution.margin_distribution_approx(kpi_history(spark, data_dir))
+
+
+# --- models -------------------------------------------------------------------
+
+def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend x seasonal fit per entity and account, with residuals per month."""
+    return forecast.seasonal_trend_fit(balances(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Revenue forecast for the next twelve months per entity."""
+    return forecast.revenue_forecast(monthly_pnl(spark, data_dir), horizon)
+
+
+def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each current posting is for its entity and unit."""
+    return anomaly.posting_anomaly_scores(_ledger_current_state(ledger(spark, data_dir)))
