@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import AccountRoles
 from ledgerloom.functions.months import label_slash, months_between_dates
 from ledgerloom.sources import workbooks as wb
+from ledgerloom.sources.store import materialize
 
 SUM_TYPE = "decimal(38,4)"
 
@@ -151,12 +152,14 @@ def statement_round_trip(balances: DataFrame, roles: AccountRoles, end: dt.date,
 
     ``expected`` is the exported amount (NULL as 0) and ``reloaded`` what the
     workbook loader reads from the written cells; ``equal`` should always be
-    true.
+    true. The statement and its sheet cells are checkpointed in the shared
+    folder, like exported files, so each is computed once.
     """
     start, _ = statement_months(end, n)
-    wide = wide_statement(balances, end, n)
+    wide = materialize(wide_statement(balances, end, n))
     export = statement_export(wide, roles)
-    cells = statement_cells(export, end, n)
+    # The written sheets are read several times by the loader; keep them.
+    cells = materialize(statement_cells(export, end, n))
     books = export.select("entity").distinct().select(F.xxhash64("entity").alias("workbook_id"), "entity")
     loaded = wb.workbook_actuals_load(cells, books).select(
         F.col("entity").alias("_entity"),

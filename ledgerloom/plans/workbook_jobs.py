@@ -13,7 +13,7 @@ from ledgerloom.plans import bundle
 from ledgerloom.plans import ledger_jobs
 from ledgerloom.plans import workbooks as wb_reports
 from ledgerloom.sources import workbooks as wb
-from ledgerloom.sources.store import job_dir
+from ledgerloom.sources.store import job_dir, materialize
 from ledgerloom.sources.tables import read_table
 
 
@@ -37,12 +37,14 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_actuals_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy actuals of every loadable workbook."""
-    return wb.workbook_actuals_load(cells(spark, data_dir), manifest(spark, data_dir))
+    c, m = cells(spark, data_dir), manifest(spark, data_dir)
+    return wb.workbook_actuals_load(c, m, materialize(wb.workbook_validation(c, m)))
 
 
 def workbook_budget_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget rows of every workbook with a valid budget sheet."""
-    return wb.workbook_budget_load(cells(spark, data_dir), manifest(spark, data_dir))
+    c, m = cells(spark, data_dir), manifest(spark, data_dir)
+    return wb.workbook_budget_load(c, m, materialize(wb.workbook_validation(c, m)))
 
 
 def raw_sheet_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def month_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerced_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount cells silently counted as zero."""
-    return wb.coerced_amount_audit(cells(spark, data_dir), manifest(spark, data_dir))
+    c, m = cells(spark, data_dir), manifest(spark, data_dir)
+    return wb.coerced_amount_audit(c, m, materialize(wb.workbook_validation(c, m)))
 
 
 def workbook_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:

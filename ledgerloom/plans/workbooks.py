@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import AccountRoles
 from ledgerloom.operators import kpis
 from ledgerloom.operators.pnl import pnl_by_month
+from ledgerloom.sources.store import materialize
 from ledgerloom.sources.workbooks import (
     current_workbook_cells,
     valid_workbooks,
@@ -33,7 +34,7 @@ def workbook_kpis(actuals: DataFrame, budget: DataFrame, roles: AccountRoles) ->
 
 def workbook_kpi_history(cells: DataFrame, workbooks: DataFrame, roles: AccountRoles) -> DataFrame:
     """KPI history of every valid workbook version, to compare versions and restatements."""
-    issues = workbook_validation(cells, workbooks)
+    issues = materialize(workbook_validation(cells, workbooks))
     valid = valid_workbooks(workbooks, issues).select("workbook_id")
     actuals = workbook_actuals_load(cells, workbooks, issues).join(valid, "workbook_id", "left_semi")
     budget = workbook_budget_load(cells, workbooks, issues).join(valid, "workbook_id", "left_semi")
@@ -43,7 +44,7 @@ def workbook_kpi_history(cells: DataFrame, workbooks: DataFrame, roles: AccountR
 def current_workbook_pnl(cells: DataFrame, workbooks: DataFrame, roles: AccountRoles) -> DataFrame:
     """Monthly P&L of each entity's current workbook, when it is valid."""
     cur_cells, cur_books = current_workbook_cells(cells, workbooks)
-    issues = workbook_validation(cur_cells, cur_books)
+    issues = materialize(workbook_validation(cur_cells, cur_books))
     valid = valid_workbooks(cur_books, issues).select("workbook_id")
     actuals = workbook_actuals_load(cur_cells, cur_books, issues).join(valid, "workbook_id", "left_semi")
     return pnl_by_month(actuals, roles)

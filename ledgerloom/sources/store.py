@@ -33,3 +33,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A folder for one job's tables under the shared folder (a fresh run id if none is given)."""
     return f"{shared_dir(spark)}/ledgerloom/{name}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder and return it with its lineage cut.
+
+    Used where a result is read several times downstream (a quarantine list,
+    generated sheets), so its plan runs once instead of once per use.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
