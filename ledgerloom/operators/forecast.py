@@ -141,3 +141,40 @@ def revenue_forecast(pnl: DataFrame, horizon: int = 12) -> DataFrame:
             F.col("n_months").alias("history_months"),
         )
     )
+
+
+def unit_revenue_forecast(unit_pnl: DataFrame, horizon: int = 12) -> DataFrame:
+    """Monthly revenue for the ``horizon`` months after each business unit's last month.
+
+    The unit-level companion of :func:`revenue_forecast`: each unit's own
+    revenue history (a month without the unit counts as zero) is fitted with
+    the same trend x season model.
+    """
+    if horizon < 1:
+        raise ValueError("horizon must be at least 1")
+    keys = ["entity", "business_unit"]
+    series = unit_pnl.select(*keys, "date", F.col("revenue").alias("y"))
+    bounds = series.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    months = bounds.select(
+        *keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("date")
+    )
+    history = months.join(series, [*keys, "date"], "left").withColumn(
+        "y", F.coalesce(F.col("y"), F.lit(0).cast("decimal(38,4)"))
+    )
+    trend, season = fit_trend_season(history, keys)
+    future = trend.select(
+        *keys, "intercept", "slope", "n_months", "last_date",
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
+    ).withColumn("date", F.add_months(F.col("last_date"), F.col("horizon")))
+    trend_value = F.col("intercept") + F.col("slope") * month_number(F.col("date"))
+    return (
+        future.withColumn("calendar_month", F.month("date"))
+        .join(season, [*keys, "calendar_month"])
+        .select(
+            *keys,
+            "date",
+            F.col("horizon").cast("int").alias("horizon"),
+            (trend_value * F.col("seasonal_index")).alias("forecast"),
+            F.col("n_months").alias("history_months"),
+        )
+    )

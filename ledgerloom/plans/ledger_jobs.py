@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.config import AccountRoles
 from ledgerloom.operators import actuals as act
 from ledgerloom.operators import anomaly
+from ledgerloom.operators import breakdown
 from ledgerloom.operators import budget as bud
 from ledgerloom.operators import display
 from ledgerloom.operators import distribution
@@ -370,3 +371,27 @@ def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> D
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each current posting is for its entity and unit."""
     return anomaly.posting_anomaly_scores(_ledger_current_state(ledger(spark, data_dir)))
+
+
+
+# --- account breakdowns ---------------------------------------------------------
+
+def opex_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each OpEx account's amount and share of revenue and OpEx per entity and month."""
+    a = actuals(spark, data_dir)
+    r = roles(spark, data_dir)
+    return breakdown.opex_breakdown_history(act.monthly_account_balances(a), pl.pnl_by_month(a, r), r)
+
+
+def budget_vs_actual_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date actuals of every role account against its prorated budget."""
+    a = actuals(spark, data_dir)
+    r = roles(spark, data_dir)
+    return breakdown.budget_vs_actual_by_account(
+        act.monthly_account_balances(a), pl.pnl_by_month(a, r), current_budget(spark, data_dir), r
+    )
+
+
+def unit_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Revenue forecast for the next twelve months per business unit."""
+    return forecast.unit_revenue_forecast(unit_history(spark, data_dir), horizon)

@@ -555,3 +555,36 @@ v AS (
 SELECT month, max(n) AS n_entities, {_exact_quantile(0.1, "p10")}, {_exact_quantile(0.5, "p50")},
     {_exact_quantile(0.9, "p90")}
 FROM v GROUP BY month"""
+
+OPEX_BREAKDOWN_HISTORY_SQL = _with(*_PNL) + """,
+ox AS (SELECT account FROM account_roles WHERE role = 'opex'),
+sums AS (
+    SELECT entity, date, account, sum(value) AS amount FROM actuals
+    WHERE account IN (SELECT account FROM ox) GROUP BY entity, date, account
+)
+SELECT p.entity, p.date, o.account, CAST(coalesce(s.amount, 0) AS DECIMAL(38,4)) AS amount,
+    CASE WHEN p.revenue <> 0 THEN CAST(coalesce(s.amount, 0) AS DOUBLE) / CAST(p.revenue AS DOUBLE) END
+        AS share_of_revenue,
+    CASE WHEN p.opex <> 0 THEN CAST(coalesce(s.amount, 0) AS DOUBLE) / CAST(p.opex AS DOUBLE) END AS share_of_opex
+FROM pnl p CROSS JOIN ox o
+LEFT JOIN sums s ON s.entity = p.entity AND s.date = p.date AND s.account = o.account"""
+
+BUDGET_VS_ACTUAL_BY_ACCOUNT_SQL = _with(*_KPI) + """,
+monthly AS (SELECT entity, date, account, sum(value) AS v FROM actuals GROUP BY entity, date, account),
+grid AS (
+    SELECT k.entity, k.date, a.account, k.n_ytd, m.v
+    FROM kpi_base k CROSS JOIN (SELECT account FROM account_roles) a
+    LEFT JOIN monthly m ON m.entity = k.entity AND m.date = k.date AND m.account = a.account
+),
+ytd AS (
+    SELECT *, CAST(coalesce(sum(v) OVER (PARTITION BY entity, account, year(date) ORDER BY date
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DECIMAL(38,4))
+        AS ytd_actual
+    FROM grid
+),
+bud AS (SELECT entity, account, sum(budget) AS b FROM budget_cur GROUP BY entity, account)
+SELECT y.entity, y.date, y.account, y.ytd_actual, CAST(coalesce(b.b, 0) AS DECIMAL(38,4)) AS annual_budget,
+    CAST(coalesce(b.b, 0) AS DOUBLE) * y.n_ytd / 12.0 AS prorated_budget,
+    CASE WHEN CAST(coalesce(b.b, 0) AS DOUBLE) * y.n_ytd / 12.0 <> 0
+         THEN CAST(y.ytd_actual AS DOUBLE) / (CAST(coalesce(b.b, 0) AS DOUBLE) * y.n_ytd / 12.0) - 1.0 END AS variance
+FROM ytd y LEFT JOIN bud b ON b.entity = y.entity AND b.account = y.account"""

@@ -91,3 +91,9 @@ def ledger_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, ledger_jobs.ledger(spark, data_dir), read_table(spark, data_dir, "budget_lines"),
         ledger_jobs.roles(spark, data_dir), job_dir(spark, "ledger_report_bundle"),
     )
+
+
+def workbook_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months restated between consecutive valid workbook versions of each entity."""
+    return wb_reports.workbook_version_diff(cells(spark, data_dir), manifest(spark, data_dir),
+                                            ledger_jobs.roles(spark, data_dir))

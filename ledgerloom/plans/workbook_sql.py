@@ -229,3 +229,17 @@ WHERE w.workbook_id IN (SELECT workbook_id FROM latest) AND w.workbook_id IN (SE
 WORKBOOK_LEDGER_RECONCILIATION_SQL = reconciliation_sql(
     ",".join((ledger_sql.CURRENT_LEDGER_CTE, ledger_sql.ACTUALS_CTE, ledger_sql.PNL_CTE))
 )
+
+WORKBOOK_VERSION_DIFF_SQL = _with(ISSUES_CTE, GRID_CTE, BUDGET_LOAD_CTE, WB_KPI_CTE) + """,
+pairs AS (
+    SELECT entity, workbook_id,
+        lag(workbook_id) OVER (PARTITION BY entity ORDER BY uploaded_at, workbook_id) AS prev_workbook_id
+    FROM workbook_files WHERE workbook_id IN (SELECT workbook_id FROM valid)
+)
+SELECT a.entity, a.workbook_id, p.prev_workbook_id, a.date,
+    b.revenue AS revenue_before, a.revenue AS revenue_after, b.ebitda AS ebitda_before, a.ebitda AS ebitda_after,
+    CAST(a.revenue - b.revenue AS DECIMAL(38,4)) AS revenue_change,
+    CAST(a.ebitda - b.ebitda AS DECIMAL(38,4)) AS ebitda_change
+FROM wb_pnl a JOIN pairs p ON a.workbook_id = p.workbook_id
+JOIN wb_pnl b ON b.workbook_id = p.prev_workbook_id AND b.date = a.date
+WHERE a.revenue <> b.revenue OR a.ebitda <> b.ebitda"""

@@ -6,7 +6,7 @@ The loaders themselves (validation, actuals, budget) are in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import AccountRoles
@@ -70,3 +70,45 @@ def workbook_ledger_reconciliation(cells: DataFrame, workbooks: DataFrame, ledge
         "ledger_ebitda",
         (F.col("wb_ebitda") - F.coalesce(F.col("ledger_ebitda"), zero)).cast("decimal(38,4)").alias("ebitda_diff"),
     )
+
+
+def workbook_version_diff(cells: DataFrame, workbooks: DataFrame, roles: AccountRoles) -> DataFrame:
+    """Months restated between consecutive valid workbook versions of an entity.
+
+    Versions are ordered by upload time (then id); each valid version is
+    compared with the entity's previous valid version on the months both
+    cover, and a row is kept where revenue or EBITDA differ. Months a
+    version adds or drops are coverage, not restatements, and are left out.
+    """
+    issues = materialize(workbook_validation(cells, workbooks))
+    valid = valid_workbooks(workbooks, issues)
+    actuals = workbook_actuals_load(cells, workbooks, issues).join(valid.select("workbook_id"), "workbook_id",
+                                                                   "left_semi")
+    pnl = pnl_by_month(actuals, roles, keys=WORKBOOK_KEYS).select(
+        "workbook_id", "entity", "date", "revenue", "ebitda"
+    )
+    order = Window.partitionBy("entity").orderBy("uploaded_at", "workbook_id")
+    pairs = valid.select(
+        "entity", "workbook_id", F.lag("workbook_id").over(order).alias("prev_workbook_id")
+    ).where(F.col("prev_workbook_id").isNotNull())
+    after = pnl.join(pairs, ["workbook_id", "entity"])
+    before = pnl.select(
+        F.col("workbook_id").alias("prev_workbook_id"),
+        "date",
+        F.col("revenue").alias("revenue_before"),
+        F.col("ebitda").alias("ebitda_before"),
+    )
+    joined = after.join(before, ["prev_workbook_id", "date"])
+    changed = (F.col("revenue") != F.col("revenue_before")) | (F.col("ebitda") != F.col("ebitda_before"))
+    return joined.where(changed).select(
+        "entity",
+        "workbook_id",
+        "prev_workbook_id",
+        "date",
+        "revenue_before",
+        F.col("revenue").alias("revenue_after"),
+        "ebitda_before",
+        F.col("ebitda").alias("ebitda_after"),
+        (F.col("revenue") - F.col("revenue_before")).cast("decimal(38,4)").alias("revenue_change"),
+        (F.col("ebitda") - F.col("ebitda_before")).cast("decimal(38,4)").alias("ebitda_change"),
+    )

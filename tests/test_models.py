@@ -146,3 +146,18 @@ def test_anomaly_scores_match_brute_force(spark):
         assert g.account_score == pytest.approx(rarity, rel=1e-9, abs=1e-12)
     assert max(got.values(), key=lambda r: r.amount_score).entry_id == 100
     assert max(got.values(), key=lambda r: r.timing_score).entry_id == 101
+
+
+def test_unit_forecast_continues_each_units_trend(spark):
+    from ledgerloom.operators.forecast import unit_revenue_forecast
+
+    dates = _months(dt.date(2015, 1, 1), 24)
+    rows = [("E", "A", d, Decimal(500 + 5 * i)) for i, d in enumerate(dates)]
+    # Unit B skips a month, which counts as zero revenue in its history.
+    rows += [("E", "B", d, Decimal(50)) for d in dates if d != dt.date(2015, 6, 1)]
+    unit_pnl = spark.createDataFrame(rows, "entity string, business_unit string, date date, revenue decimal(38,4)")
+    got = {(r.business_unit, r.horizon): r for r in unit_revenue_forecast(unit_pnl, horizon=3).collect()}
+    assert len(got) == 6
+    assert got[("A", 1)].forecast == pytest.approx(500 + 5 * 24, rel=1e-9)
+    assert got[("A", 3)].date == dt.date(2017, 3, 1)
+    assert got[("B", 1)].history_months == 24
