@@ -16,15 +16,21 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.tables import SHEET_CELLS
 
+# Functions of this module run in Python workers. Pickle them by value so
+# executors need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_SHEETS = ("P&L", "Budget FY")
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
