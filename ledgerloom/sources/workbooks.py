@@ -268,3 +268,41 @@ def current_workbook_cells(cells: DataFrame, workbooks: DataFrame) -> tuple[Data
         cells.join(latest, "workbook_id", "left_semi"),
         workbooks.join(latest, "workbook_id", "left_semi"),
     )
+
+
+def cells_from_wide(wide: DataFrame, row_col: str = "row_idx", book_col: str = "workbook_id",
+                    unit_col: str = BUDGET_UNIT_HEADER, account_col: str = BUDGET_ACCOUNT_HEADER) -> DataFrame:
+    """A wide P&L table (one column per month label) as ``P&L`` sheet cells.
+
+    ``wide`` has a workbook id column, a sheet row column, the unit and
+    account columns and one string column per month label, in sheet order.
+    The column names become the header row; NULLs are blank cells. The cells
+    then load with :func:`workbook_actuals_load` like any decoded workbook,
+    so wide tables get the same validation, fill-down and coercion.
+    """
+    value_cols = [c for c in wide.columns if c not in (row_col, book_col)]
+    ordered = [unit_col, account_col] + [c for c in value_cols if c not in (unit_col, account_col)]
+    position = {name: i + 1 for i, name in enumerate(ordered)}
+    books = wide.select(book_col).distinct()
+    header = books.select(
+        F.col(book_col).alias("workbook_id"),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("col_idx"), F.lit(name).alias("text"))
+                          for name, i in position.items()])),
+    ).withColumn("row_idx", F.lit(HEADER_ROW))
+    body = (
+        wide.select(F.col(book_col).alias("workbook_id"), F.col(row_col).cast("int").alias("row_idx"),
+                    *[F.col(f"`{c}`").cast("string").alias(c) for c in ordered])
+        .unpivot(["workbook_id", "row_idx"], ordered, "_column", "text")
+        .where(F.col("text").isNotNull())
+    )
+    col_idx = F.coalesce(*[F.when(F.col("_column") == F.lit(n), F.lit(i)) for n, i in position.items()])
+    body = body.select("workbook_id", "row_idx", col_idx.alias("col_idx"), "text")
+    return header.unionByName(body).select(
+        "workbook_id",
+        F.lit(PNL_SHEET).alias("sheet"),
+        F.col("row_idx").cast("int").alias("row_idx"),
+        F.col("col_idx").cast("int").alias("col_idx"),
+        F.lit("s").alias("cell_type"),
+        "text",
+        F.lit(None).cast("string").alias("formula"),
+    )

@@ -136,3 +136,15 @@ def test_growth_after_negative_base_and_short_history(spark):
     yoy = sorted((r.date, r.rev_yoy) for r in kpis.revenue_yoy(pnl).where("entity = 'F'").collect())
     assert [y for _, y in yoy[:12]] == [None] * 12
     assert yoy[12][1] == pytest.approx(1.2)
+
+
+def test_wide_table_loads_like_cells(spark, loaded):
+    from ledgerloom.sources.workbooks import cells_from_wide
+
+    actuals, _ = loaded
+    rows = [(1, r, unit, account, *amounts) for r, (unit, account, amounts) in LINES.items()]
+    cols = ["workbook_id", "row_idx", "Business Unit", "Account", *MONTHS]
+    wide = spark.createDataFrame(rows, cols)
+    books = spark.createDataFrame([(1, "E")], "workbook_id long, entity string")
+    got = workbook_actuals_load(cells_from_wide(wide), books)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in actuals.collect())
