@@ -75,11 +75,16 @@ def workbook_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     body = cells.where(
         (F.col("sheet") == PNL_SHEET) & (F.col("row_idx") > HEADER_ROW) & (F.col("col_idx") >= FIRST_MONTH_COL)
     )
-    unnamed = (
-        body.join(headers.select("workbook_id", "col_idx"), ["workbook_id", "col_idx"], "left_anti")
-        .withColumn("_n", F.row_number().over(Window.partitionBy("workbook_id", "col_idx").orderBy("row_idx")))
-        .where(F.col("_n") == 1)
-        .withColumn("reason", F.lit("unnamed_column"))
+    # First value row of each column (a map-side partial min, so body cells
+    # are not shuffled), kept for columns without a header, then the text of
+    # those few cells fetched back.
+    first_rows = (
+        body.groupBy("workbook_id", "col_idx")
+        .agg(F.min("row_idx").alias("row_idx"))
+        .join(headers.select("workbook_id", "col_idx"), ["workbook_id", "col_idx"], "left_anti")
+    )
+    unnamed = body.join(first_rows, ["workbook_id", "col_idx", "row_idx"], "left_semi").withColumn(
+        "reason", F.lit("unnamed_column")
     )
     budget = cells.where(F.col("sheet") == BUDGET_SHEET)
     amount_cols = budget.where(
