@@ -44,11 +44,13 @@ def live_rows(df: DataFrame) -> DataFrame:
 
 
 def write_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
-                  buckets: Sequence[int], batch_id: int) -> None:
+                  buckets: Sequence[int], batch_id: int, reads_target: bool = True) -> None:
     """Replace ``buckets`` of the table at ``path`` with ``rows`` (which carry ``_bucket``).
 
     A marker row per bucket records the batch and keeps an emptied bucket
-    from keeping its old files.
+    from keeping its old files. When ``rows`` are computed from the table
+    being replaced (``reads_target``), they are checkpointed first so the
+    overwrite never reads the files it replaces.
     """
     if not buckets:
         return
@@ -59,8 +61,9 @@ def write_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], BUCKET)
         .unionByName(markers)
         .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .checkpoint()
     )
+    if reads_target:
+        out = out.checkpoint()
     (
         out.select(*[f.name for f in schema.fields], BATCH, BUCKET)
         .write.mode("overwrite")

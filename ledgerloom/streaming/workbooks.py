@@ -89,7 +89,8 @@ class WorkbookRefreshSink:
         )
         changed = current.where(~F.col("_old")).select("entity", "workbook_id", BUCKET)
         self.rebuild(spark, changed, todo, batch_id)
-        write_buckets(spark, current.drop("_old"), self.path("registry"), REGISTRY_SCHEMA, todo, batch_id)
+        write_buckets(spark, current.drop("_old"), self.path("registry"), REGISTRY_SCHEMA, todo, batch_id,
+                      reads_target=False)
 
     def rebuild(self, spark: SparkSession, changed: DataFrame, todo: list[int], batch_id: int) -> None:
         """Recompute every output of the changed entities from their new workbooks and replace them."""
