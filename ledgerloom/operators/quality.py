@@ -72,13 +72,14 @@ def late_postings(current: DataFrame, close_days: int = 15) -> DataFrame:
 def ledger_quality_summary(delivered: DataFrame, roles: AccountRoles) -> DataFrame:
     """Per entity: copies, corrections, NULLs, unmapped accounts and missing months.
 
-    Delivery statistics are computed per (entity, entry_id) after one
-    exchange on that key, so the hot entity is spread over many tasks; the
-    per-entity totals are then small partial aggregates.
+    Delivery statistics are computed per (entity, entry_id, loaded_at)
+    with map-side partial aggregation, so even a posting re-delivered
+    millions of times collapses to one row per task before any shuffle, and
+    the hot entity is spread over many tasks by its postings; per-entity
+    totals are then small partial aggregates.
     """
     versions = (
         delivered.select("entity", "entry_id", "loaded_at")
-        .repartition("entity", "entry_id")
         .groupBy("entity", "entry_id", "loaded_at")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("entity", "entry_id")
