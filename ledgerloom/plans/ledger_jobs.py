@@ -68,6 +68,11 @@ def annual_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.annual_revenue_budget(current_budget(spark, data_dir), roles(spark, data_dir))
 
 
+def balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current actuals reduced to entity x month x unit x account, the base of most reports."""
+    return act.monthly_account_balances(actuals(spark, data_dir))
+
+
 def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.unit_pnl_history(actuals(spark, data_dir), roles(spark, data_dir))
 
@@ -228,9 +233,10 @@ def unit_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit year-to-date revenue against the unit's prorated budget."""
     r = roles(spark, data_dir)
-    a = actuals(spark, data_dir)
+    # Company and unit P&L both from one reduced table: one ledger shuffle.
+    b = balances(spark, data_dir)
     return kpis.unit_budget_variance(
-        pl.unit_pnl_history(a, r), pl.pnl_by_month(a, r), current_budget(spark, data_dir), r
+        pl.unit_pnl_history(b, r), pl.pnl_by_month(b, r), current_budget(spark, data_dir), r
     )
 
 
@@ -272,9 +278,9 @@ def calendar_aligned_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_from_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft budget from the last twelve reported months."""
-    a = actuals(spark, data_dir)
+    b = balances(spark, data_dir)
     r = roles(spark, data_dir)
-    return bud.budget_from_trailing(act.monthly_account_balances(a), pl.pnl_by_month(a, r), r)
+    return bud.budget_from_trailing(b, pl.pnl_by_month(b, r), r)
 
 
 def budget_trailing_vs_submitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,9 +318,6 @@ def restatement_diff(spark: SparkSession, data_dir: str, t1: dt.datetime = RESTA
 
 # --- statements -------------------------------------------------------------
 
-def balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.monthly_account_balances(actuals(spark, data_dir))
-
 
 def wide_statement(spark: SparkSession, data_dir: str, end: dt.date = STATEMENT_END, n: int = 24) -> DataFrame:
     """Statement lines with one amount per month, for the n months ending at ``end``."""
@@ -378,18 +381,16 @@ def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opex_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each OpEx account's amount and share of revenue and OpEx per entity and month."""
-    a = actuals(spark, data_dir)
+    b = balances(spark, data_dir)
     r = roles(spark, data_dir)
-    return breakdown.opex_breakdown_history(act.monthly_account_balances(a), pl.pnl_by_month(a, r), r)
+    return breakdown.opex_breakdown_history(b, pl.pnl_by_month(b, r), r)
 
 
 def budget_vs_actual_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date actuals of every role account against its prorated budget."""
-    a = actuals(spark, data_dir)
+    b = balances(spark, data_dir)
     r = roles(spark, data_dir)
-    return breakdown.budget_vs_actual_by_account(
-        act.monthly_account_balances(a), pl.pnl_by_month(a, r), current_budget(spark, data_dir), r
-    )
+    return breakdown.budget_vs_actual_by_account(b, pl.pnl_by_month(b, r), current_budget(spark, data_dir), r)
 
 
 def unit_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
