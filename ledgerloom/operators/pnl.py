@@ -170,11 +170,12 @@ def unit_revenue_share(unit_pnl: DataFrame) -> DataFrame:
     )
 
 
-def waterfall(pnl: DataFrame) -> DataFrame:
+def waterfall(pnl: DataFrame, keys: Sequence[str] = ("entity", "date")) -> DataFrame:
     """Five waterfall steps per P&L row: Revenue, COGS, Gross Profit, OpEx, EBITDA.
 
     Start and end of each bar are computed from the row itself, so no window
-    or shuffle is needed. Step 5 ends at EBITDA.
+    or shuffle is needed. Step 5 ends at EBITDA. ``keys`` are the columns
+    that identify a P&L row (add ``business_unit`` for unit waterfalls).
     """
     zero = F.lit(0).cast(SUM_TYPE)
     rev, gp, ebitda = F.col("revenue"), F.col("gross_profit"), F.col("ebitda")
@@ -196,7 +197,7 @@ def waterfall(pnl: DataFrame) -> DataFrame:
         step(4, "OpEx", "relative", -F.col("opex"), gp, ebitda),
         step(5, "EBITDA", "total", ebitda, zero, ebitda),
     )
-    return pnl.select("entity", "date", F.inline(steps))
+    return pnl.select(*keys, F.inline(steps))
 
 
 def pnl_waterfall(pnl: DataFrame, month=None) -> DataFrame:
@@ -209,6 +210,26 @@ def pnl_waterfall(pnl: DataFrame, month=None) -> DataFrame:
     return waterfall(chosen)
 
 
+def unit_pnl_lines(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
+    """All five P&L lines per entity, month and non-NULL business unit."""
+    sums = _role_sums(actuals.where(F.col("business_unit").isNotNull()), ["entity", "date", "business_unit"], roles)
+    return sums.select(
+        "entity",
+        "date",
+        "business_unit",
+        "revenue",
+        "cogs",
+        (F.col("revenue") - F.col("cogs")).cast(SUM_TYPE).alias("gross_profit"),
+        "opex",
+        (F.col("revenue") - F.col("cogs") - F.col("opex")).cast(SUM_TYPE).alias("ebitda"),
+    )
+
+
+def unit_waterfall_history(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
+    """The five-step waterfall per business unit and month, for unit drill-downs."""
+    return waterfall(unit_pnl_lines(actuals, roles), keys=("entity", "date", "business_unit"))
+
+
 def trend_series(pnl: DataFrame, as_of=None) -> DataFrame:
     """Revenue, EBITDA and EBITDA margin per month up to ``as_of`` (default: all)."""
     rows = pnl if as_of is None else pnl.where(F.col("date") <= F.lit(as_of).cast("date"))

@@ -141,6 +141,11 @@ def waterfall_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.waterfall(monthly_pnl(spark, data_dir))
 
 
+def unit_waterfall_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waterfall of every business unit and month."""
+    return pl.unit_waterfall_history(actuals(spark, data_dir), roles(spark, data_dir))
+
+
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, EBITDA and margin per month (no limit)."""
     return pl.trend_series(monthly_pnl(spark, data_dir))

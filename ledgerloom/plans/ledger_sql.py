@@ -588,3 +588,24 @@ SELECT y.entity, y.date, y.account, y.ytd_actual, CAST(coalesce(b.b, 0) AS DECIM
     CASE WHEN CAST(coalesce(b.b, 0) AS DOUBLE) * y.n_ytd / 12.0 <> 0
          THEN CAST(y.ytd_actual AS DOUBLE) / (CAST(coalesce(b.b, 0) AS DOUBLE) * y.n_ytd / 12.0) - 1.0 END AS variance
 FROM ytd y LEFT JOIN bud b ON b.entity = y.entity AND b.account = y.account"""
+
+
+UNIT_WATERFALL_HISTORY_SQL = _with(*_BASE) + """,
+chosen AS (
+    SELECT entity, date, business_unit,
+        CAST(sum(CASE WHEN role = 'revenue' THEN value ELSE 0 END) AS DECIMAL(38,4)) AS revenue,
+        CAST(sum(CASE WHEN role = 'cogs' THEN value ELSE 0 END) AS DECIMAL(38,4)) AS cogs,
+        CAST(sum(CASE WHEN role = 'opex' THEN value ELSE 0 END) AS DECIMAL(38,4)) AS opex
+    FROM tagged WHERE business_unit IS NOT NULL GROUP BY entity, date, business_unit
+),
+lines AS (
+    SELECT entity, date, business_unit, revenue, cogs, CAST(revenue - cogs AS DECIMAL(38,4)) AS gross_profit, opex,
+        CAST(revenue - cogs - opex AS DECIMAL(38,4)) AS ebitda
+    FROM chosen
+)
+SELECT entity, date, business_unit, 1 AS step, 'Revenue' AS label, 'absolute' AS measure, revenue AS amount,
+       CAST(0 AS DECIMAL(38,4)) AS start_value, revenue AS end_value FROM lines
+UNION ALL SELECT entity, date, business_unit, 2, 'COGS', 'relative', -cogs, revenue, gross_profit FROM lines
+UNION ALL SELECT entity, date, business_unit, 3, 'Gross Profit', 'total', gross_profit, 0, gross_profit FROM lines
+UNION ALL SELECT entity, date, business_unit, 4, 'OpEx', 'relative', -opex, gross_profit, ebitda FROM lines
+UNION ALL SELECT entity, date, business_unit, 5, 'EBITDA', 'total', ebitda, 0, ebitda FROM lines"""
