@@ -56,16 +56,16 @@ def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return actuals_from_ledger(ledger(spark, data_dir))
 
 
-def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.pnl_by_month(actuals(spark, data_dir), roles(spark, data_dir))
+def monthly_pnl(spark: SparkSession, data_dir: str, r: AccountRoles | None = None) -> DataFrame:
+    return pl.pnl_by_month(actuals(spark, data_dir), r or roles(spark, data_dir))
 
 
 def current_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return _budget_current(read_table(spark, data_dir, "budget_lines"))
 
 
-def annual_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.annual_revenue_budget(current_budget(spark, data_dir), roles(spark, data_dir))
+def annual_budget(spark: SparkSession, data_dir: str, r: AccountRoles | None = None) -> DataFrame:
+    return kpis.annual_revenue_budget(current_budget(spark, data_dir), r or roles(spark, data_dir))
 
 
 def balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,8 @@ def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI record of every entity and month."""
-    return kpis.kpi_history(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))
+    r = roles(spark, data_dir)
+    return kpis.kpi_history(monthly_pnl(spark, data_dir, r), annual_budget(spark, data_dir, r))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,8 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_MONTH) -> DataFrame:
     """KPI record per entity as of a chosen month."""
-    return kpis.kpi_as_of(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir), as_of)
+    r = roles(spark, data_dir)
+    return kpis.kpi_as_of(monthly_pnl(spark, data_dir, r), annual_budget(spark, data_dir, r), as_of)
 
 
 def annual_revenue_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +204,14 @@ def annual_revenue_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_proration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual revenue budget prorated by months reported this year."""
-    return kpis.budget_proration(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))
+    r = roles(spark, data_dir)
+    return kpis.budget_proration(monthly_pnl(spark, data_dir, r), annual_budget(spark, data_dir, r))
 
 
 def revenue_vs_budget_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date revenue against the prorated budget."""
-    return kpis.revenue_vs_budget_ytd(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))
+    r = roles(spark, data_dir)
+    return kpis.revenue_vs_budget_ytd(monthly_pnl(spark, data_dir, r), annual_budget(spark, data_dir, r))
 
 
 def period_growth(spark: SparkSession, data_dir: str, measure: str = "ebitda", n: int = 3) -> DataFrame:
@@ -247,8 +251,9 @@ def unit_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_revenue_topk(spark: SparkSession, data_dir: str, month: dt.date = TOPK_MONTH, k: int = 10) -> DataFrame:
     """The k entities with the largest revenue in a month."""
-    history = monthly_pnl(spark, data_dir).where(F.col("date") <= F.lit(month))
-    at_month = kpis.kpi_history(history, annual_budget(spark, data_dir)).where(F.col("month") == F.lit(month))
+    r = roles(spark, data_dir)
+    history = monthly_pnl(spark, data_dir, r).where(F.col("date") <= F.lit(month))
+    at_month = kpis.kpi_history(history, annual_budget(spark, data_dir, r)).where(F.col("month") == F.lit(month))
     return kpis.entity_revenue_topk(at_month, read_table(spark, data_dir, "entities"), k)
 
 
