@@ -56,16 +56,20 @@ def pnl_by_month(actuals: DataFrame, roles: AccountRoles, keys: Sequence[str] =
     or unit (NULL units and accounts with no role still give the month a
     row). Months with no rows are absent, not zero.
     """
-    sums = _role_sums(actuals, [*keys, "date"], roles)
+    return pnl_from_sums(_role_sums(actuals, [*keys, "date"], roles), keys)
+
+
+def pnl_from_sums(sums: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFrame:
+    """P&L lines and margins from per-month revenue, COGS and OpEx sums."""
     gross = (F.col("revenue") - F.col("cogs")).cast(SUM_TYPE)
     ebitda = (F.col("revenue") - F.col("cogs") - F.col("opex")).cast(SUM_TYPE)
     return sums.select(
         *keys,
         "date",
-        "revenue",
-        "cogs",
+        F.col("revenue").cast(SUM_TYPE).alias("revenue"),
+        F.col("cogs").cast(SUM_TYPE).alias("cogs"),
         gross.alias("gross_profit"),
-        "opex",
+        F.col("opex").cast(SUM_TYPE).alias("opex"),
         ebitda.alias("ebitda"),
         ratio(gross, F.col("revenue")).alias("gross_margin"),
         ratio(ebitda, F.col("revenue")).alias("ebitda_margin"),

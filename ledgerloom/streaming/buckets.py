@@ -74,8 +74,9 @@ def write_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
 
 
 def merge_additive(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                   deltas: DataFrame, touched: Sequence[int], batch_id: int) -> None:
-    """Add signed ``deltas`` (keys, ``value``, ``n``) into the buckets they touch.
+                   deltas: DataFrame, touched: Sequence[int], batch_id: int,
+                   values: Sequence[str] = ("value",)) -> None:
+    """Add signed ``deltas`` (keys, ``values``, ``n``) into the buckets they touch.
 
     Rows whose count drops to zero are removed. Buckets already carrying this
     batch id (or a later one) are left as they are.
@@ -87,15 +88,14 @@ def merge_additive(spark: SparkSession, path: str, schema: T.StructType, keys: S
     todo = [b for b in touched if b not in done]
     if not todo:
         return
-    parts = [deltas.where(F.col(BUCKET).isin(todo)).select(*keys, "value", "n", BUCKET)]
+    cols = [*keys, *values, "n", BUCKET]
+    parts = [deltas.where(F.col(BUCKET).isin(todo)).select(*cols)]
     if existing is not None:
-        parts.append(
-            existing.where(F.col(BUCKET).isin(todo) & F.col("entity").isNotNull()).select(*keys, "value", "n", BUCKET)
-        )
+        parts.append(existing.where(F.col(BUCKET).isin(todo) & F.col("entity").isNotNull()).select(*cols))
     combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     merged = (
         combined.groupBy(BUCKET, *keys)
-        .agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+        .agg(*[F.sum(v).alias(v) for v in values], F.sum("n").alias("n"))
         .where(F.col("n") != 0)
     )
     write_buckets(spark, merged, path, schema, todo, batch_id)
