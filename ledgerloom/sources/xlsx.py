@@ -64,8 +64,18 @@ def column_index(letters: str) -> int:
 
 
 def _text_of(node: ET.Element) -> str:
-    """Concatenated text of a string item (plain ``<t>`` or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its ``<t>`` or its rich-text runs' ``<t>``.
+
+    Phonetic hints (``<rPh>``) also hold ``<t>`` elements but are not part
+    of the cell's text, so only direct and run-level ``<t>`` count.
+    """
+    parts = []
+    for child in node:
+        if child.tag == f"{_MAIN}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_MAIN}r":
+            parts.extend(t.text or "" for t in child.findall(f"{_MAIN}t"))
+    return "".join(parts)
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:

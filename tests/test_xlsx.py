@@ -39,7 +39,7 @@ def test_column_letters():
 
 
 def test_decodes_cell_kinds_and_positions():
-    shared = ["<si><t>Revenue</t></si>", "<si><r><t>Nor</t></r><r><t>th</t></r></si>"]
+    shared = ["<si><t>Revenue</t></si>", "<si><r><t>Nor</t></r><r><t>th</t></r><rPh sb=\"0\" eb=\"1\"><t>no</t></rPh></si>"]
     pnl = (
         '<row r="4"><c r="A4" t="inlineStr"><is><t>Business Unit</t></is></c><c t="s"><v>0</v></c></row>'
         '<row r="6"><c r="B6" t="s"><v>1</v></c><c r="C6"><v>12.5</v></c>'
