@@ -33,9 +33,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_SHEETS = ("P&L", "Budget FY")
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _WORKBOOK_ID = re.compile(r"^([0-9]+)\.xlsx$")
@@ -63,6 +60,26 @@ def column_index(letters: str) -> int:
     return n
 
 
+def _local(tag: str) -> str:
+    """Element or attribute name without its namespace (transitional and strict files differ)."""
+    return tag.rsplit("}", 1)[-1]
+
+
+def _children(node: ET.Element, name: str) -> list[ET.Element]:
+    return [c for c in node if _local(c.tag) == name]
+
+
+def _child(node: ET.Element, name: str) -> ET.Element | None:
+    for c in node:
+        if _local(c.tag) == name:
+            return c
+    return None
+
+
+def _descendants(node: ET.Element, name: str) -> list[ET.Element]:
+    return [c for c in node.iter() if _local(c.tag) == name]
+
+
 def _text_of(node: ET.Element) -> str:
     """Text of a string item: its ``<t>`` or its rich-text runs' ``<t>``.
 
@@ -71,47 +88,71 @@ def _text_of(node: ET.Element) -> str:
     """
     parts = []
     for child in node:
-        if child.tag == f"{_MAIN}t":
+        if _local(child.tag) == "t":
             parts.append(child.text or "")
-        elif child.tag == f"{_MAIN}r":
-            parts.extend(t.text or "" for t in child.findall(f"{_MAIN}t"))
+        elif _local(child.tag) == "r":
+            parts.extend(t.text or "" for t in _children(child, "t"))
     return "".join(parts)
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+def _relationships(z: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
+    """(id, type, resolved target path) of a part's relationships; [] when it has none."""
+    folder, name = posixpath.split(part)
+    try:
+        rels = ET.fromstring(z.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    except KeyError:
+        return []
+    out = []
+    for r in _descendants(rels, "Relationship"):
+        target = r.get("Target") or ""
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join(folder, target))
+        out.append((r.get("Id"), r.get("Type") or "", path))
+    return out
+
+
+def _workbook_part(z: zipfile.ZipFile) -> str:
+    """The main workbook part, found through the package relationships."""
+    for _, kind, path in _relationships(z, ""):
+        if kind.endswith("/officeDocument"):
+            return path
+    return "xl/workbook.xml"
+
+
+def _shared_strings(z: zipfile.ZipFile, book_part: str) -> list[str]:
+    for _, kind, path in _relationships(z, book_part):
+        if kind.endswith("/sharedStrings"):
+            return [_text_of(si) for si in _descendants(ET.fromstring(z.read(path)), "si")]
     try:
-        data = z.read("xl/sharedStrings.xml")
+        data = z.read(posixpath.join(posixpath.dirname(book_part), "sharedStrings.xml"))
     except KeyError:
         return []
-    return [_text_of(si) for si in ET.fromstring(data).iter(f"{_MAIN}si")]
+    return [_text_of(si) for si in _descendants(ET.fromstring(data), "si")]
 
 
-def sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
+def sheet_paths(z: zipfile.ZipFile, book_part: str | None = None) -> dict[str, str]:
     """Sheet name -> part path inside the archive, via the workbook's relationships."""
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    book_part = book_part or _workbook_part(z)
+    book = ET.fromstring(z.read(book_part))
+    targets = {rid: path for rid, _, path in _relationships(z, book_part)}
     out = {}
-    for sheet in book.iter(f"{_MAIN}sheet"):
-        target = targets.get(sheet.get(f"{_REL}id"))
-        if target is None:
-            continue
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        out[sheet.get("name")] = path
+    for sheet in _descendants(book, "sheet"):
+        rid = next((v for k, v in sheet.attrib.items() if _local(k) == "id" and k.startswith("{")), None)
+        if rid in targets:
+            out[sheet.get("name")] = targets[rid]
     return out
 
 
 def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str, str | None, str | None]:
     """(cell_type, text, formula) of one ``<c>`` element."""
     t = c.get("t", "n")
-    f = c.find(f"{_MAIN}f")
+    f = _child(c, "f")
     formula = f.text if f is not None else None
-    v = c.find(f"{_MAIN}v")
+    v = _child(c, "v")
     raw = v.text if v is not None else None
     if t == "s":
         return "s", strings[int(raw)] if raw is not None else None, formula
     if t == "inlineStr":
-        node = c.find(f"{_MAIN}is")
+        node = _child(c, "is")
         return "s", _text_of(node) if node is not None else None, formula
     if t == "str":
         return "s", raw, formula
@@ -129,31 +170,33 @@ def decode_workbook(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str
     without a reference attribute follow the previous one.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        paths = sheet_paths(z)
+        book_part = _workbook_part(z)
+        paths = sheet_paths(z, book_part)
         wanted = [(name, paths[name]) for name in sheets if name in paths]
         if not wanted:
             return
-        strings = _shared_strings(z)
+        strings = _shared_strings(z, book_part)
         for name, path in wanted:
             with z.open(path) as part:
                 row_idx = 0
                 col_idx = 0
                 for event, node in ET.iterparse(part, events=("start", "end")):
-                    if event == "start" and node.tag == f"{_MAIN}row":
+                    tag = _local(node.tag)
+                    if event == "start" and tag == "row":
                         r = node.get("r")
                         row_idx = int(r) if r else row_idx + 1
                         col_idx = 0
-                    elif event == "end" and node.tag == f"{_MAIN}c":
+                    elif event == "end" and tag == "c":
                         ref = node.get("r")
                         m = _CELL_REF.match(ref) if ref else None
                         col_idx = column_index(m.group(1)) if m else col_idx + 1
-                        has_value = node.find(f"{_MAIN}v") is not None or node.find(f"{_MAIN}is") is not None
-                        has_formula = node.find(f"{_MAIN}f") is not None
+                        has_value = _child(node, "v") is not None or _child(node, "is") is not None
+                        has_formula = _child(node, "f") is not None
                         if has_value or has_formula:
                             cell_type, text, formula = _cell_value(node, strings)
                             yield name, row_idx, col_idx, cell_type, text, formula
                         node.clear()
-                    elif event == "end" and node.tag == f"{_MAIN}row":
+                    elif event == "end" and tag == "row":
                         node.clear()
 
 

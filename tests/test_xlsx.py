@@ -82,3 +82,27 @@ def test_folder_scan_takes_ids_from_file_names(spark, scratch_dir):
         (7, "P&L", 1, 1, "n", "1", None),
         (41, "P&L", 1, 1, "n", "1", None),
     ]
+
+
+def test_strict_namespace_and_workbook_found_through_package_relationships():
+    import io
+
+    strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+    strict_rel = "http://purl.oclc.org/ooxml/officeDocument/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("_rels/.rels", f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" '
+                                  f'Type="{strict_rel}/officeDocument" Target="book/main.xml"/></Relationships>')
+        z.writestr("book/main.xml", f'<workbook xmlns="{strict}" xmlns:r="{strict_rel}"><sheets>'
+                                    '<sheet name="P&amp;L" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("book/_rels/main.xml.rels", f'<Relationships xmlns="{PKG}">'
+                                               f'<Relationship Id="rId7" Type="{strict_rel}/worksheet" Target="s/one.xml"/>'
+                                               f'<Relationship Id="rId8" Type="{strict_rel}/sharedStrings" Target="strings.xml"/>'
+                                               "</Relationships>")
+        z.writestr("book/s/one.xml", f'<worksheet xmlns="{strict}"><sheetData><row r="2">'
+                                     '<c r="B2" t="s"><v>0</v></c><c r="C2"><v>3.5</v></c></row></sheetData></worksheet>')
+        z.writestr("book/strings.xml", f'<sst xmlns="{strict}"><si><t>Revenue</t></si></sst>')
+    assert list(decode_workbook(buf.getvalue(), ["P&L"])) == [
+        ("P&L", 2, 2, "s", "Revenue", None),
+        ("P&L", 2, 3, "n", "3.5", None),
+    ]
