@@ -16,10 +16,12 @@ BUDGET_KEYS = ["entity", "business_unit", "account"]
 
 
 def _decimal_literal(x) -> F.Column:
+    """An exact decimal literal typed to fit ``x`` (e.g. 1.05 -> DECIMAL(3,2))."""
     d = Decimal(str(x))
-    digits = max(len(d.as_tuple().digits), 1)
-    scale = max(-d.as_tuple().exponent, 0)
-    return F.lit(d).cast(f"decimal({max(digits, scale + 1)},{scale})")
+    _, digits, exponent = d.as_tuple()
+    scale = max(-exponent, 0)
+    precision = max(len(digits) + max(exponent, 0), scale + 1)
+    return F.lit(d).cast(f"decimal({precision},{scale})")
 
 
 def budget_from_trailing(
