@@ -64,3 +64,44 @@ def test_stream_matches_batch_after_every_kind_of_arrival(spark, scratch_dir):
         tuple(r) for r in history.collect())
     feb = {r.entity: r for r in stream_pnl(spark, out).where("date = DATE'2020-02-01'").collect()}
     assert feb["E"].cogs == Decimal("45") and feb["F"].revenue == Decimal("12")
+
+
+def _sheet(book, months, revenue):
+    rows = [(book, "P&L", 4, 1, "s", "Business Unit", None), (book, "P&L", 4, 2, "s", "Account", None)]
+    rows += [(book, "P&L", 4, 3 + i, "s", m, None) for i, m in enumerate(months)]
+    rows += [(book, "P&L", 5, 1, "s", "North", None), (book, "P&L", 5, 2, "s", "Revenue", None)]
+    rows += [(book, "P&L", 5, 3 + i, "n", str(revenue), None) for i in range(len(months))]
+    return rows
+
+
+def test_upload_stream_replaces_and_ignores_older_arrivals(spark, scratch_dir):
+    from ledgerloom.sources.tables import SHEET_CELLS, WORKBOOK_FILES
+    from ledgerloom.streaming.workbooks import start_workbook_stream, stream_latest_kpis, stream_table
+
+    # Made-up uploads: E gets a valid v1, then a newer v2 with a bad header,
+    # then an older v0 arriving late; F has one valid upload.
+    cells = spark.createDataFrame(
+        _sheet(1, ["Jan/24", "Feb/24"], 100) + _sheet(2, ["Jan/24", "Total"], 120)
+        + _sheet(3, ["Dec/23"], 90) + _sheet(4, ["Mar/24"], 50),
+        SHEET_CELLS,
+    )
+    uploads = [
+        [(1, "E", "e-v1.xlsx", _t(2024, 3, 1), 10, ["P&L"]), (4, "F", "f.xlsx", _t(2024, 4, 2), 10, ["P&L"])],
+        [(2, "E", "e-v2.xlsx", _t(2024, 3, 9), 10, ["P&L"])],
+        [(3, "E", "e-v0.xlsx", _t(2024, 1, 5), 10, ["P&L"])],
+    ]
+    src = os.path.join(scratch_dir, "uploads")
+    for i, rows in enumerate(uploads):
+        spark.createDataFrame(rows, WORKBOOK_FILES).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+    out = os.path.join(scratch_dir, "reports")
+    start_workbook_stream(spark, src + "/*", cells, AccountRoles(), out, buckets=4).awaitTermination()
+
+    latest = {r.entity: r for r in stream_latest_kpis(spark, out).collect()}
+    assert set(latest) == {"F"}
+    assert latest["F"].revenue == Decimal("50")
+    registry = {r.entity: r.workbook_id for r in stream_table(
+        spark, out, "registry", spark.read.parquet(os.path.join(out, "registry")).drop("_batch", "_bucket").schema
+    ).collect()}
+    assert registry == {"E": 2, "F": 4}
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).where("entity IS NOT NULL").collect()
+    assert [(r.workbook_id, r.reason, r.text) for r in quarantine] == [(2, "bad_label", "Total")]
