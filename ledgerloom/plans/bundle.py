@@ -27,6 +27,8 @@ def refresh_ledger_reports(spark: SparkSession, delivered: DataFrame, budget_lin
                            roles: AccountRoles, out_dir: str) -> DataFrame:
     """Write actuals, budget, balances, pnl, unit_pnl and kpis under ``out_dir``.
 
+    Each refresh replaces these tables (and only these) under ``out_dir``.
+
     Returns each entity's KPI record at its latest month, read back from the
     written ``kpis`` table.
     """
@@ -48,6 +50,8 @@ def refresh_workbook_reports(spark: SparkSession, cells: DataFrame, workbooks: D
                              roles: AccountRoles, out_dir: str) -> DataFrame:
     """Write the report tables of each entity's current workbook under ``out_dir``.
 
+    Each refresh replaces these tables (and only these) under ``out_dir``.
+
     Entities whose current workbook fails validation are written to the
     ``quarantine`` table and get no report rows. Returns each entity's KPI
     record at its latest month, read back from the written ``kpis`` table.

@@ -258,6 +258,10 @@ def read_workbook_cells(spark: SparkSession, folder: str, sheets: Sequence[str]
 
 def scan_workbooks(spark: SparkSession, folder: str, out_path: str,
                    sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
-    """Decode every workbook in ``folder`` once and write the cells table to ``out_path``."""
-    read_workbook_cells(spark, folder, sheets).write.mode("overwrite").parquet(out_path)
+    """Decode every workbook in ``folder`` once and write the cells table to ``out_path``.
+
+    ``out_path`` must not exist yet: the scan never replaces a folder it was
+    handed.
+    """
+    read_workbook_cells(spark, folder, sheets).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(SHEET_CELLS).parquet(out_path)
