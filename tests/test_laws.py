@@ -80,3 +80,19 @@ def test_waterfall_ends_at_ebitda_and_units_add_up(spark):
     company = pnl_by_month(actuals, roles)
     units = ledger_jobs.pl.unit_pnl_history(actuals, roles).groupBy("entity", "date").agg(F.sum("revenue").alias("u"))
     assert company.join(units, ["entity", "date"]).where(F.col("u") != F.col("revenue")).count() == 0
+
+
+def test_budget_upsert_in_any_order_equals_batch(spark, scratch_dir):
+    from ledgerloom.sources.ledger import budget_current, upsert_budget
+
+    lines = read_table(spark, ODD, "budget_lines")
+    path = os.path.join(scratch_dir, "budget")
+    later = lines.where(F.col("submitted_at") >= F.lit(dt.datetime(2015, 1, 1)))
+    earlier = lines.where(F.col("submitted_at") < F.lit(dt.datetime(2015, 1, 1)))
+    # Later submissions first: an earlier one arriving afterwards must not win.
+    upsert_budget(spark, later, path, buckets=4)
+    upsert_budget(spark, earlier, path, buckets=4)
+    upsert_budget(spark, later, path, buckets=4)
+    got = spark.read.parquet(path).drop("_bucket")
+    want = budget_current(lines)
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
