@@ -29,8 +29,8 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, touched:
     """Rows of the table at ``path`` (declared ``schema`` plus bucket and batch), or None before the first write."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
     try:
+        # A missing folder fails here, when the read is resolved; no job runs.
         df = spark.read.schema(full).parquet(path)
-        df.limit(0).collect()
     except AnalysisException:
         return None
     if touched is not None:
