@@ -29,3 +29,14 @@ def test_plan_shape(spark, module, name):
     assert not [n for n in PYTHON_NODES if n in plan], f"{name} evaluates Python"
     if name not in BOUNDED_SINGLE_PARTITION:
         assert "SinglePartition" not in plan, f"{name} moves all rows into one partition"
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    folder = data_dir("sf0.001")
+    known = ledger_jobs.pnl_as_known_at(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(loaded_at" in known
+    flagship = ledger_jobs.kpi_history(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    ledger_scans = [line for line in flagship.split("\n") if "ledger_entries" in line and "FileScan" in line]
+    assert ledger_scans and all("memo" not in line for line in ledger_scans)
+    cells = workbook_jobs.workbook_validation(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(sheet,P&L)" in cells
