@@ -79,13 +79,12 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> Da
     hosts = hosts.select(F.col("group").alias("of_group"), "first_id", "host")
     placed = docs.withColumn("group", group).join(
         F.broadcast(hosts), (F.col("group") == F.col("of_group")) & F.col(id_col).eqNullSafe(F.col("first_id")), "left")
-    own = F.struct(F.lit(False).alias("guest"), F.col("group").alias("at"))
-    guest = F.struct(F.lit(True).alias("guest"), F.col("host").alias("at"))
-    placed = placed.withColumn("place", F.explode(F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, guest))))
-    in_group = Window.partitionBy("place.at").orderBy("place.guest", F.col(id_col).desc_nulls_last(), *columns[:1])
-    for column in columns:
-        placed = placed.withColumn(f"next_{column}", F.lead(column).over(in_group))
-    return placed.where("NOT place.guest").drop("group", "of_group", "first_id", "host", "place")
+    own, guest = (F.struct(F.lit(k).alias("guest"), F.col(c).alias("at")) for k, c in ((0, "group"), (1, "host")))
+    places = F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, guest))
+    placed = placed.select(*docs.columns, F.inline(places))
+    in_group = Window.partitionBy("at").orderBy("guest", F.col(id_col).desc_nulls_last(), *columns[:1])
+    return placed.select("*", *(F.lead(c).over(in_group).alias(f"next_{c}") for c in columns)).where("guest = 0").drop(
+        "guest", "at")
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, fingerprints, mixing, packing, toxicity, warc
+from ledgerloom.llm import exact_dedup, fingerprints, katz, line_dedup, mixing, packing, toxicity, warc
 from ledgerloom.llm.tables import table
 from ledgerloom.sources.store import job_dir
 
@@ -68,3 +68,19 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
         fingerprints.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take lines that at least three documents share out of all but the last of them."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.LineIndex.build(docs).without_repeats(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a model that a seventh of them, chosen by document id, is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = table(spark, sf_dir, "documents")
+    model = katz.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    scores = katz.score(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
+    return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
