@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, fingerprints, katz, line_dedup, mixing, packing, toxicity, warc
+from ledgerloom.llm import (
+    exact_dedup,
+    fingerprints,
+    katz,
+    line_dedup,
+    mixing,
+    packing,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from ledgerloom.llm.tables import table
 from ledgerloom.sources.store import job_dir
 
@@ -84,3 +94,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = katz.train(docs.where(~F.coalesce(held_out, F.lit(False))))
     scores = katz.score(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out})
     return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove the words of every 20-word window that stands earlier in the corpus too."""
+    kept = substring_dedup.without_repeats(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
