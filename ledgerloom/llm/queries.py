@@ -17,6 +17,7 @@ from ledgerloom.llm import (
     katz,
     line_dedup,
     mixing,
+    ngram_join,
     packing,
     substring_dedup,
     toxicity,
@@ -100,3 +101,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the words of every 20-word window that stands earlier in the corpus too."""
     kept = substring_dedup.without_repeats(table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share at least 85% of their 4-word shingles, directly or through others."""
+    groups = ngram_join.similar_groups(table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id")
