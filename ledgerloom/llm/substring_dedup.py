@@ -26,7 +26,7 @@ from ledgerloom.llm.words import mixed, run_hashes, span_hashes, text_slices, wo
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 CHUNK_BLOCKS = 500_000
-BLOCKS = "anchor long, content long, doc_id long, start int, windows array<int>, size int, copied boolean"
+BLOCKS = "anchor long, doc_id long, start int, windows array<int>, size int, copied boolean"
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,10 +87,9 @@ def indexed_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             anchor = np.where(first, anchor, mixed(doc.view(np.uint64) * np.uint64(31) + start.astype(np.uint64)))
             offsets = np.concatenate([[0], np.cumsum(np.where(first, counts, 0))]).astype(np.int32)
             return pa.RecordBatch.from_arrays([
-                pa.array(anchor.view(np.int64)), pa.array(np.where(first, content, 0).astype(np.uint64).view(np.int64)), pa.array(doc),
-                pa.array(start.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[np.repeat(first, counts)])),
+                pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[np.repeat(first, counts)])),
                 pa.array(counts.astype(np.int32)), pa.array(~first)],
-                ["anchor", "content", "doc_id", "start", "windows", "size", "copied"])
+                ["anchor", "doc_id", "start", "windows", "size", "copied"])
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -116,13 +115,13 @@ def indexed_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, spans): the word ranges (start, length) of each document that repeat earlier text; they may overlap."""
-    place = F.struct("doc_id", "start")
-    by_anchor = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
-    whole = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
+    # Within an anchor, blocks are equal if all their windows are.
+    by_anchor = Window.partitionBy("anchor").orderBy("windows", "doc_id", "start")
+    whole = Window.partitionBy("anchor", "windows").orderBy("doc_id", "start")
     group = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = indexed_blocks(docs, id_col, text_col).select(
-        "*", (F.min("content").over(group) != F.max("content").over(group)).alias("varies"),
-        (F.first(place).over(whole) != place).alias("later"))
+        "*", (F.first("windows").over(group) != F.last("windows").over(group)).alias("varies"),
+        ((F.first("doc_id").over(whole) != F.col("doc_id")) | (F.first("start").over(whole) != F.col("start"))).alias("later"))
     # A block copied as a whole needs no further look. The first of its kind may still share windows
     # with other blocks of its anchor, or repeat itself.
     as_whole = F.array(F.struct(F.col("start").alias("at"), (F.col("size") + WINDOW_WORDS - 1).alias("length"),
@@ -134,8 +133,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(F.col("copied") | F.col("later"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")).alias("key"), "doc_id",
         F.inline(F.when(F.col("copied") | F.col("later"), as_whole).when(unsure, one_by_one)))
     same = Window.partitionBy("key", "window").orderBy("doc_id", "at")
-    here = F.struct("doc_id", "at")
-    repeats = looked_up.select("*", (F.first(here).over(same) != here).alias("again")).where("window IS NULL OR again")
+    moved = (F.first("doc_id").over(same) != F.col("doc_id")) | (F.first("at").over(same) != F.col("at"))
+    repeats = looked_up.select("*", moved.alias("again")).where("window IS NULL OR again")
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("at").alias("start"), "length")).alias("spans"))
 
 
