@@ -28,16 +28,13 @@ def _slots(digest: str, bits: int) -> list[Column]:
     return [F.conv(F.substring(digest, 1 + 15 * k, 15), 16, 10).cast("long") % bits for k in range(PROBES)]
 
 
-def _repeated_slots(digests: DataFrame, bits: int) -> DataFrame:
-    """Bitmaps of the slots that at least two rows hit: (bucket, bitmap), ``bits`` / 8 bytes at most."""
-    slots = digests.select(F.explode(F.array(*_slots("text_sha256", bits))).alias("slot"))
-    twice = slots.groupBy("slot").count().where("count > 1")
-    return twice.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bitmap")
-    )
+def bitmaps(slots: DataFrame) -> DataFrame:
+    """(bucket, bitmap) with the bit of every value of the column ``slot`` set."""
+    return slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bitmap"))
 
 
-def _is_set(bitmap: Column, slot: Column) -> Column:
+def is_set(bitmap: Column, slot: Column) -> Column:
     """Whether the slot's bit is set in its bucket's bitmap; false without a bitmap."""
     place = F.call_function("bitmap_bit_position", slot)
     byte = F.conv(F.hex(F.substring(bitmap, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -63,15 +60,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "exact_dedup",
     )
-    bitmaps = written(_repeated_slots(digests, filter_bits), "exact_dedup_filter")
+    slots = digests.select(F.explode(F.array(*_slots("text_sha256", filter_bits))).alias("slot"))
+    twice = written(bitmaps(slots.groupBy("slot").count().where("count > 1")), "exact_dedup_filter")
     tested = digests
     for k, slot in enumerate(_slots("text_sha256", filter_bits)):
-        part = F.broadcast(bitmaps.select(F.col("bucket").alias(f"bucket{k}"), F.col("bitmap").alias(f"bitmap{k}")))
+        part = F.broadcast(twice.select(F.col("bucket").alias(f"bucket{k}"), F.col("bitmap").alias(f"bitmap{k}")))
         tested = tested.withColumn(f"slot{k}", slot).join(
             part, F.call_function("bitmap_bucket_number", F.col(f"slot{k}")) == F.col(f"bucket{k}"), "left")
     hit = F.lit(True)
     for k in range(PROBES):
-        hit = hit & _is_set(F.col(f"bitmap{k}"), F.col(f"slot{k}"))
+        hit = hit & is_set(F.col(f"bitmap{k}"), F.col(f"slot{k}"))
     tested = tested.select("doc_id", "text_sha256", "row", hit.alias("maybe_repeated"))
 
     unique = tested.where("NOT maybe_repeated").select(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
+from ledgerloom.llm.exact_dedup import bitmaps, is_set
 from ledgerloom.llm.tables import written
 from ledgerloom.llm.words import TO_LOWER, mixed, run_hashes, span_hashes, text_slices, word_bounds
 
@@ -29,6 +30,7 @@ GROUP_BITS = 6
 BANDS, BAND_ROWS = 20, 3
 LEAF = 64
 PAGE_TEXTS = 8_000
+MEMBER_BITS = 2**26
 SEEDS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -210,10 +212,16 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_col: s
             sets = [one.tobytes() for one in ngram_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())], ["doc_id", "component", "low", "high", "grams"])
 
+    # A bitmap of fixed size keeps most texts that are in no family out of the shuffle; the join decides.
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(MEMBER_BITS))
+    members = F.broadcast(bitmaps(families.select(slot("node").alias("slot"))))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    members = (texts.join(paged, F.col("doc_id") == F.col("node")).select("doc_id", "component", "low", "high", "text")
+    texts = (texts.withColumn("slot", slot("doc_id"))
+             .join(members, F.call_function("bitmap_bucket_number", F.col("slot")) == F.col("bucket"))
+             .where(is_set(F.col("bitmap"), F.col("slot"))))
+    grouped = (texts.join(paged, F.col("doc_id") == F.col("node")).select("doc_id", "component", "low", "high", "text")
                .mapInArrow(grams, "doc_id long, component long, low long, high long, grams binary"))
-    links = members.groupBy("component", "low", "high").applyInPandas(_verified(percent), "a long, b long")
+    links = grouped.groupBy("component", "low", "high").applyInPandas(_verified(percent), "a long, b long")
     found = components(links).select(F.col("node").alias("head"), "component")
 
     named = classes.join(found, "head", "left").select("same", "n_grams", F.coalesce("component", "head").alias("component_id"))
