@@ -14,13 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from ledgerloom.llm.tables import written
 
 GROUP_DOCUMENTS = 20_000
 
 
-@pandas_udf("long")
+@pandas_udf(LongType())
 def word_count(text: pd.Series) -> pd.Series:
     """Number of words of UTF-8 encoded texts; bytes split at ASCII white space only."""
     return text.map(lambda value: len(value.split()) if value is not None else 0).astype("int64")

@@ -52,21 +52,19 @@ def ngrams(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield ((key * SPREAD) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), ~broken
 
 
-def _bags(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+def bags(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets and their shares of each text."""
-    bags = []
-    for _, _, data, offsets in text_slices(pa.array(texts, pa.binary()), 1):
-        found = [bucket[valid] for bucket, valid in ngrams(padded(data, offsets)[0])]
-        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-        bags.append((buckets, (SCALE * counts / max(1, counts.sum())).astype(np.float32)))
-    return bags
+    for text in texts:
+        for _, _, data, offsets in text_slices(pa.array([text], pa.binary())):
+            found = np.concatenate([bucket[valid] for bucket, valid in ngrams(padded(data, offsets)[0])])
+            buckets, counts = np.unique(found, return_counts=True)
+            yield buckets, (SCALE * counts / max(1, counts.sum())).astype(np.float32)
 
 
-def telling(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, deviations: float = 3.0) -> np.ndarray:
+def telling(texts: list[bytes], labels: np.ndarray, deviations: float = 3.0) -> np.ndarray:
     """Which buckets occur in clearly more texts of one label than of the other."""
-    buckets = 1 << BUCKET_BITS
-    held = [np.zeros(buckets), np.zeros(buckets)]
-    for (found, _), label in zip(bags, labels):
+    held = np.zeros((2, 1 << BUCKET_BITS))
+    for (found, _), label in zip(bags(texts), labels):
         held[label][found] += 1
     toxic, clean = max(1, labels.sum()), max(1, (1 - labels).sum())
     share = (held[1] + held[0] + 1) / (toxic + clean + 2)
@@ -82,11 +80,12 @@ def fit(texts: list[bytes], labels: np.ndarray, toxic_share: float, epochs: int
     ``toxic_share`` is the share of toxic texts to expect, which the sample need not have.
     """
     rng = np.random.default_rng(seed)
-    bags, labels = _bags(texts), np.asarray(labels, np.int64)
-    useful = telling(bags, labels)
+    labels = np.asarray(labels, np.int64)
+    useful = telling(texts, labels)
     row_of = np.cumsum(useful)  # from 1; row 0, with share 0, stands in where a text has no useful bucket
-    bags = [(np.append(row_of[found[useful[found]]], 0), np.append(share[useful[found]], np.float32(0)))
-            for found, share in bags]
+    # Made once more rather than kept: only the useful part of each bag stays in memory.
+    kept = [(np.append(row_of[found[useful[found]]], 0), np.append(share[useful[found]], np.float32(0)))
+            for found, share in bags(texts)]
     vectors = np.zeros((row_of[-1] + 1, DIMENSIONS), np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
@@ -96,13 +95,13 @@ def fit(texts: list[bytes], labels: np.ndarray, toxic_share: float, epochs: int
         seen[k] += slope * slope
         weights -= rate * slope / np.sqrt(seen[k])
 
-    for _ in range(epochs if len(bags) else 0):
-        order = rng.permutation(len(bags))
+    for _ in range(epochs if len(kept) else 0):
+        order = rng.permutation(len(kept))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
-            which = np.concatenate([bags[i][0] for i in rows])
-            share = np.concatenate([bags[i][1] for i in rows])
-            lengths = np.array([len(bags[i][0]) for i in rows])
+            which = np.concatenate([kept[i][0] for i in rows])
+            share = np.concatenate([kept[i][1] for i in rows])
+            lengths = np.array([len(kept[i][0]) for i in rows])
             averages = np.add.reduceat(vectors[which] * share[:, None], np.cumsum(lengths) - lengths, axis=0)
             logits = averages @ softmax + bias
             chances = np.exp(logits - logits.max(1, keepdims=True))
