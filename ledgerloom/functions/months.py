@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 # A header label is a month abbreviation in any case, '/', and two year digits.
-MONTH_LABEL_PATTERN = r"^[A-Za-z]{3}/[0-9]{2}$"
+MONTH_LABEL_PATTERN = r"^[A-Za-z]{3}/[0-9]{2}\z"
 
 # Two-digit years from this value up mean 19xx; below it, 20xx.
 CENTURY_PIVOT = 69

@@ -102,19 +102,21 @@ def ledger_quality_summary(delivered: DataFrame, roles: AccountRoles) -> DataFra
         F.count_distinct(month).alias("n_months"),
     )
     span = months_between_dates(F.col("last_month"), F.col("first_month")) + 1
+    # An entity whose postings have all moved to others was delivered rows but has no current ones.
+    counted = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return delivery.join(state, "entity", "left").select(
         "entity",
         "n_rows",
         "n_entries",
         "n_exact_copies",
         "n_corrected",
-        "n_null_amount",
-        "n_null_unit",
-        "n_unmapped",
+        counted("n_null_amount"),
+        counted("n_null_unit"),
+        counted("n_unmapped"),
         "first_month",
         "last_month",
-        "n_months",
-        (span - F.col("n_months")).cast("long").alias("n_missing_months"),
+        counted("n_months"),
+        F.coalesce(span - F.col("n_months"), F.lit(0)).cast("long").alias("n_missing_months"),
     )
 
 

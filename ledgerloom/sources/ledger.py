@@ -16,9 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ledgerloom.functions.months import first_of_month
+from ledgerloom.sources.store import finished_writes, new_write
 
 LEDGER_COLUMNS = [
     "entry_id",
@@ -94,42 +94,29 @@ def upsert_latest(
     path: str,
     keys: Sequence[str],
     order: Sequence[Column],
-    buckets: int = 64,
 ) -> DataFrame:
-    """Merge ``incoming`` rows into the current-state table at ``path``.
-
-    The table is partitioned by a hash bucket of the key. Only the buckets the
-    new rows touch are read, merged with :func:`latest_by_key` and rewritten
-    (dynamic partition overwrite), so a late older version never replaces a
-    newer one and re-running the same merge after a stop gives the same
-    table. The merged rows are checkpointed first, which cuts the lineage
-    back to the files being replaced.
+    """Merge ``incoming`` rows into the current-state table at ``path`` and return the table.
+
+    A late older version never replaces a newer one, and re-running the same
+    merge gives the same table. The result is a new write of the table, which
+    readers see only when it is complete.
     """
-    bucketed = incoming.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    try:
-        existing = spark.read.schema(bucketed.schema).parquet(path)
-        touched = bucketed.select("_bucket").distinct()
-        combined = existing.join(touched, "_bucket", "left_semi").unionByName(bucketed)
-    except AnalysisException:
-        combined = bucketed
-    merged = latest_by_key(combined, keys, order).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-    return spark.read.parquet(path).drop("_bucket")
+    done = finished_writes(spark, path)
+    if done:
+        incoming = spark.read.schema(incoming.schema).parquet(f"{path}/write={done[-1]}").unionByName(incoming)
+    target = new_write(spark, path)
+    latest_by_key(incoming, keys, order).write.parquet(target)
+    return spark.read.schema(incoming.schema).parquet(target)
 
 
-def upsert_ledger(spark: SparkSession, delivered: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+def upsert_ledger(spark: SparkSession, delivered: DataFrame, path: str) -> DataFrame:
     """Upsert delivered ledger rows into the current-state table keyed by ``entry_id``."""
     return upsert_latest(
-        spark, delivered.select(*LEDGER_COLUMNS), path, ["entry_id"], [F.col("loaded_at").desc()], buckets
+        spark, delivered.select(*LEDGER_COLUMNS), path, ["entry_id"], [F.col("loaded_at").desc()]
     )
 
 
-def upsert_budget(spark: SparkSession, lines: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+def upsert_budget(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Upsert budget lines into the current budget table keyed by entity, unit and account."""
     return upsert_latest(
         spark,
@@ -137,5 +124,4 @@ def upsert_budget(spark: SparkSession, lines: DataFrame, path: str, buckets: int
         path,
         BUDGET_KEYS,
         [F.col("submitted_at").desc(), F.col("budget_id").desc()],
-        buckets,
     )

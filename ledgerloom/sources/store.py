@@ -43,3 +43,36 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern on any storage Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in statuses or []]
+
+
+def _write_number(path: str) -> int:
+    return int(path.split("/write=")[-1].split("/")[0])
+
+
+def finished_writes(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the finished writes of a table, oldest first.
+
+    A table that is updated is a folder of numbered writes. Spark marks a write
+    only when all its files are in place, and a later write never touches an
+    earlier one, so a job that stops half way leaves the table as it was.
+    """
+    return sorted(_write_number(path) for path in _found(spark, f"{table}/write=*/_SUCCESS"))
+
+
+def new_write(spark: SparkSession, table: str) -> str:
+    """The folder for the next write, after all earlier ones, finished or not."""
+    return f"{table}/write={max(map(_write_number, _found(spark, f'{table}/write=*')), default=0) + 1}"
+
+
+def newest_parts(spark: SparkSession, table: str, column: str) -> dict[int, str]:
+    """The folder of each value of the integer partition ``column``, from the last finished write that has it."""
+    finished = set(finished_writes(spark, table))
+    parts = sorted(_found(spark, f"{table}/write=*/{column}=*"), key=_write_number)
+    return {int(path.rsplit("=", 1)[1]): path for path in parts if _write_number(path) in finished}

@@ -1,9 +1,10 @@
 """Bucketed report tables that a streaming sink updates in place.
 
 Each table is partitioned by a hash bucket of the entity. A micro-batch
-reads only the buckets its rows touch, merges, and rewrites those buckets
-with dynamic partition overwrite, so the cost of a batch follows the batch,
-not the table. Every rewritten bucket records the batch id that produced it
+reads only the buckets its rows touch, merges, and writes those buckets anew
+next to the old ones, so the cost of a batch follows the batch, not the table.
+Readers take each bucket from the last finished write, so a stop in the middle
+of a write loses nothing. Every rewritten bucket records the batch id that produced it
 (``_batch``); a batch replayed after a failure skips buckets it already
 applied, so additive merges never count twice.
 """
@@ -12,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.sources.store import new_write, newest_parts
+
 BUCKET = "_bucket"
 BATCH = "_batch"
 
@@ -28,14 +30,11 @@ def bucket_of(entity: Column, buckets: int) -> Column:
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, touched: Sequence[int] | None = None):
     """Rows of the table at ``path`` (declared ``schema`` plus bucket and batch), or None before the first write."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
-    try:
-        # A missing folder fails here, when the read is resolved; no job runs.
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    parts = newest_parts(spark, path, BUCKET)
+    chosen = [part for bucket, part in parts.items() if touched is None or bucket in touched]
+    if not chosen:
         return None
-    if touched is not None:
-        df = df.where(F.col(BUCKET).isin(list(touched)))
-    return df
+    return spark.read.option("basePath", path).schema(full).parquet(*chosen).select(full.fieldNames())
 
 
 def live_rows(df: DataFrame) -> DataFrame:
@@ -44,13 +43,11 @@ def live_rows(df: DataFrame) -> DataFrame:
 
 
 def write_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
-                  buckets: Sequence[int], batch_id: int, reads_target: bool = True) -> None:
+                  buckets: Sequence[int], batch_id: int) -> None:
     """Replace ``buckets`` of the table at ``path`` with ``rows`` (which carry ``_bucket``).
 
     A marker row per bucket records the batch and keeps an emptied bucket
-    from keeping its old files. When ``rows`` are computed from the table
-    being replaced (``reads_target``), they are checkpointed first so the
-    overwrite never reads the files it replaces.
+    from keeping its old rows.
     """
     if not buckets:
         return
@@ -62,14 +59,10 @@ def write_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
         .unionByName(markers)
         .withColumn(BATCH, F.lit(batch_id).cast("long"))
     )
-    if reads_target:
-        out = out.checkpoint()
     (
         out.select(*[f.name for f in schema.fields], BATCH, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+        .write.partitionBy(BUCKET)
+        .parquet(new_write(spark, path))
     )
 
 

@@ -45,9 +45,8 @@ def test_upsert_in_chunks_and_rerun_equals_batch(spark, scratch_dir):
     path = os.path.join(scratch_dir, "current")
     chunks = [ledger.where(F.pmod(F.col("entry_id"), F.lit(3)) == i) for i in range(3)]
     for chunk in chunks:
-        upsert_ledger(spark, chunk, path, buckets=8)
-    upsert_ledger(spark, chunks[1], path, buckets=8)
-    got = spark.read.parquet(path).drop("_bucket").select(*ledger.columns)
+        upsert_ledger(spark, chunk, path)
+    got = upsert_ledger(spark, chunks[1], path).select(*ledger.columns)
     assert rows_of(got) == rows_of(ledger_current_state(ledger))
 
 
@@ -90,9 +89,8 @@ def test_budget_upsert_in_any_order_equals_batch(spark, scratch_dir):
     later = lines.where(F.col("submitted_at") >= F.lit(dt.datetime(2015, 1, 1)))
     earlier = lines.where(F.col("submitted_at") < F.lit(dt.datetime(2015, 1, 1)))
     # Later submissions first: an earlier one arriving afterwards must not win.
-    upsert_budget(spark, later, path, buckets=4)
-    upsert_budget(spark, earlier, path, buckets=4)
-    upsert_budget(spark, later, path, buckets=4)
-    got = spark.read.parquet(path).drop("_bucket")
+    upsert_budget(spark, later, path)
+    upsert_budget(spark, earlier, path)
+    got = upsert_budget(spark, later, path)
     want = budget_current(lines)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
