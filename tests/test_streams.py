@@ -99,9 +99,8 @@ def test_upload_stream_replaces_and_ignores_older_arrivals(spark, scratch_dir):
     latest = {r.entity: r for r in stream_latest_kpis(spark, out).collect()}
     assert set(latest) == {"F"}
     assert latest["F"].revenue == Decimal("50")
-    registry = {r.entity: r.workbook_id for r in stream_table(
-        spark, out, "registry", spark.read.parquet(os.path.join(out, "registry")).drop("_batch", "_bucket").schema
-    ).collect()}
+    stored = lambda name: stream_table(
+        spark, out, name, spark.read.parquet(os.path.join(out, name)).drop("_batch", "_bucket", "write").schema).collect()
+    registry = {r.entity: r.workbook_id for r in stored("registry")}
     assert registry == {"E": 2, "F": 4}
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).where("entity IS NOT NULL").collect()
-    assert [(r.workbook_id, r.reason, r.text) for r in quarantine] == [(2, "bad_label", "Total")]
+    assert [(r.workbook_id, r.reason, r.text) for r in stored("quarantine")] == [(2, "bad_label", "Total")]
