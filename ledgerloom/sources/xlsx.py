@@ -4,8 +4,9 @@ Spark has no Excel source, so files are read with the ``binaryFile`` source
 and decoded on the executors with ``mapInArrow``: each file is opened as a
 zip archive, its sheets are found by name through the workbook index and its
 relationships, and each sheet's XML is streamed cell by cell. A file is never
-split, files are decoded in parallel across tasks, and output batches are
-bounded in size, so a large workbook does not need to fit in memory as rows.
+split, and files are decoded in parallel across tasks. A file that can't be
+read, or whose name holds no workbook id, adds no cells: it is listed with the
+reason among the rejected files, and the others load.
 
 Only the standard library is used on executors (``zipfile``,
 ``xml.etree.ElementTree``).
@@ -14,16 +15,20 @@ Only the standard library is used on executors (``zipfile``,
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.sources.tables import SHEET_CELLS
 
@@ -32,10 +37,10 @@ from ledgerloom.sources.tables import SHEET_CELLS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_SHEETS = ("P&L", "Budget FY")
-
+DECODED = StructType([*SHEET_CELLS, *StructType().add("path", StringType()).add("reject_reason", StringType())])
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_WORKBOOK_ID = re.compile(r"^([0-9]+)\.xlsx$")
+_WORKBOOK_ID = re.compile(r"^([0-9]{1,18})\.xlsx\Z")
 
 _BATCH_ROWS = 8192
 
@@ -48,9 +53,15 @@ _ARROW_SCHEMA = pa.schema(
         ("cell_type", pa.string()),
         ("text", pa.string()),
         ("formula", pa.string()),
+        ("path", pa.string()),
+        ("reject_reason", pa.string()),
     ]
 )
 
+# What a damaged archive, sheet or number raises while it is decoded.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, ArithmeticError, EOFError,
+               NotImplementedError, RuntimeError)
+
 
 def column_index(letters: str) -> int:
     """``A`` -> 1, ``Z`` -> 26, ``AA`` -> 27."""
@@ -142,6 +153,15 @@ def sheet_paths(z: zipfile.ZipFile, book_part: str | None = None) -> dict[str, s
     return out
 
 
+def plain_number(raw: str | None) -> str | None:
+    """A stored number in its shortest decimal form (``1E3`` is ``1000``); other text stays as it is."""
+    try:
+        number = float(raw)
+    except (TypeError, ValueError):
+        return raw
+    return format(Decimal(repr(number)).normalize(), "f") if math.isfinite(number) else raw
+
+
 def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str, str | None, str | None]:
     """(cell_type, text, formula) of one ``<c>`` element."""
     t = c.get("t", "n")
@@ -160,7 +180,7 @@ def _cell_value(c: ET.Element, strings: list[str]) -> tuple[str, str | None, str
         return "e", raw, formula
     if t == "b":
         return "b", None if raw is None else ("TRUE" if raw.strip() == "1" else "FALSE"), formula
-    return "n", raw, formula
+    return "n", plain_number(raw), formula
 
 
 def decode_workbook(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str, int, int, str, str | None, str | None]]:
@@ -209,59 +229,74 @@ def workbook_id_of(path: str) -> int | None:
 def _decoder(sheets: Sequence[str]):
     sheets = tuple(sheets)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = {name: [] for name in _ARROW_SCHEMA.names}
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values, field.type) for values, field in zip(zip(*rows), _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
-        def flush():
-            batch = pa.RecordBatch.from_pydict(columns, schema=_ARROW_SCHEMA)
-            for values in columns.values():
-                values.clear()
-            return batch
+    def cells_of(book: int, path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for cell in decode_workbook(content, sheets):
+            rows.append((book, *cell, path, None))
+            if len(rows) == _BATCH_ROWS:
+                yield batch_of(rows)
+                rows = []
+        if rows:
+            yield batch_of(rows)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 book = workbook_id_of(path)
-                if book is None or content is None:
-                    continue
-                for sheet, row_idx, col_idx, cell_type, text, formula in decode_workbook(content, sheets):
-                    columns["workbook_id"].append(book)
-                    columns["sheet"].append(sheet)
-                    columns["row_idx"].append(row_idx)
-                    columns["col_idx"].append(col_idx)
-                    columns["cell_type"].append(cell_type)
-                    columns["text"].append(text)
-                    columns["formula"].append(formula)
-                    if len(columns["workbook_id"]) >= _BATCH_ROWS:
-                        yield flush()
-        if columns["workbook_id"]:
-            yield flush()
+                try:
+                    if book is None:
+                        raise ValueError("the file name is not <workbook_id>.xlsx")
+                    # Complete before anything is passed on: a file loads whole or not at all.
+                    found = list(cells_of(book, path, content))
+                except _UNREADABLE as error:
+                    reason = f"{type(error).__name__}: {error}"
+                    found = [batch_of([(book, None, None, None, None, None, None, path, reason)])]
+                yield from found
 
     return decode
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
-    """Non-empty cells of the named sheets of every ``<workbook_id>.xlsx`` file in ``folder``.
+def decode_folder(spark: SparkSession, folder: str, sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
+    """Cells of every workbook file in ``folder``, and one row with a ``reject_reason`` for each unreadable file.
 
-    Sheets that are not named are never parsed. The result has the declared
-    cell schema (workbook_id, sheet, row_idx, col_idx, cell_type, text, formula).
+    Sheets that are not named are never parsed. The columns are those of the
+    cells table, path and reject_reason (NULL for cells).
+    Spark's file sources skip files of zero bytes, so those are not listed.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInArrow(_decoder(sheets), SHEET_CELLS)
+    return files.mapInArrow(_decoder(sheets), DECODED)
+
+
+def cells_in(decoded: DataFrame) -> DataFrame:
+    """The cells table (workbook_id, sheet, row_idx, col_idx, cell_type, text, formula) of decoded files."""
+    return decoded.where("reject_reason IS NULL").select(SHEET_CELLS.names)
+
+
+def rejects_in(decoded: DataFrame) -> DataFrame:
+    """(path, workbook_id, reject_reason) of each file that could not be loaded."""
+    return decoded.where("reject_reason IS NOT NULL").select("path", "workbook_id", "reject_reason")
 
 
 def scan_workbooks(spark: SparkSession, folder: str, out_path: str,
-                   sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
-    """Decode every workbook in ``folder`` once and write the cells table to ``out_path``.
+                   sheets: Sequence[str] = DEFAULT_SHEETS) -> tuple[DataFrame, DataFrame]:
+    """Decode every workbook in ``folder`` once into ``out_path``; returns its cells and the rejected files.
 
     ``out_path`` must not exist yet: the scan never replaces a folder it was
-    handed.
+    handed. Each file is a task of its own, so one large workbook delays no
+    other.
     """
-    read_workbook_cells(spark, folder, sheets).write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(SHEET_CELLS).parquet(out_path)
+    # Counting each opened file as a full partition keeps Spark from packing several into one task.
+    planning = spark.newSession()
+    planning.conf.set("spark.sql.files.openCostInBytes", planning.conf.get("spark.sql.files.maxPartitionBytes"))
+    decode_folder(planning, folder, sheets).write.mode("errorifexists").parquet(out_path)
+    decoded = spark.read.schema(DECODED).parquet(out_path)
+    return cells_in(decoded), rejects_in(decoded)

@@ -3,7 +3,7 @@
 import os
 import zipfile
 
-from ledgerloom.sources.xlsx import column_index, decode_workbook, read_workbook_cells
+from ledgerloom.sources.xlsx import column_index, decode_workbook, plain_number, scan_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -76,7 +76,9 @@ def test_folder_scan_takes_ids_from_file_names(spark, scratch_dir):
         f.write(_book({"P&L": pnl, "Budget FY": pnl}, []))
     with open(os.path.join(scratch_dir, "notes.txt"), "w") as f:
         f.write("not a workbook")
-    rows = sorted(tuple(r) for r in read_workbook_cells(spark, scratch_dir).collect())
+    cells, rejects = scan_workbooks(spark, scratch_dir, os.path.join(scratch_dir, "out"))
+    rows = sorted(tuple(r) for r in cells.collect())
+    assert rejects.count() == 0
     assert rows == [
         (7, "Budget FY", 1, 1, "n", "1", None),
         (7, "P&L", 1, 1, "n", "1", None),
@@ -106,3 +108,24 @@ def test_strict_namespace_and_workbook_found_through_package_relationships():
         ("P&L", 2, 2, "s", "Revenue", None),
         ("P&L", 2, 3, "n", "3.5", None),
     ]
+
+
+def test_unreadable_and_misnamed_files_are_listed_and_the_others_load(spark, scratch_dir):
+    good = _book({"P&L": '<row r="1"><c r="A1"><v>1E3</v></c></row>'}, [])
+    broken_sheet = _book({"P&L": '<row r="1"><c r="A1"><v>1</v></c></row><row'}, [])
+    # Damaged and misnamed files made up for this test.
+    files = {"1.xlsx": good, "2.xlsx": b"not an archive", "3.xlsx": broken_sheet,
+             "march report.xlsx": good, "5.XLSX": good, "6.xlsx": good[: len(good) // 2]}
+    for name, content in files.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(content)
+    out = os.path.join(scratch_dir, "out")
+    cells, rejects = scan_workbooks(spark, scratch_dir, out)
+    assert [tuple(r) for r in cells.collect()] == [(1, "P&L", 1, 1, "n", "1000", None)]
+    found = {os.path.basename(r["path"]).replace("%20", " "): r["workbook_id"] for r in rejects.collect()}
+    assert found == {"2.xlsx": 2, "3.xlsx": 3, "6.xlsx": 6, "march report.xlsx": None, "5.XLSX": None}
+
+
+def test_numbers_in_shortest_decimal_form():
+    given = ["1E3", "0.10000000000000001", "12.50", "-7", "1e-7", "2024-01-31", None, "1e999"]
+    assert [plain_number(x) for x in given] == ["1000", "0.1", "12.5", "-7", "0.0000001", "2024-01-31", None, "1e999"]
