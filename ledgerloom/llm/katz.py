@@ -1,13 +1,19 @@
 """A Katz backoff language model: Good-Turing discounts and exactly normalised backoff weights.
 
-P(w | h) is the discounted share of the pair (h, w) among all words after h, or,
-for a pair never seen, the backoff weight of h times P(w). P(w) is the
+P(w | h) is the discounted share of the pair (h, w) among all pairs that start
+with h, or, for other pairs, the backoff weight of h times P(w). P(w) is the
 discounted share of the word, and all words never seen share what the discounts
-leave. Word counts cover the whole corpus and stay in a table partitioned by
-word. Pairs are modelled between frequent words, those that make up at least
-1/``PAIR_SHARE`` of the text; there are at most ``PAIR_SHARE`` of them however
-large the corpus, and after other words the model backs off at once. Tasks hold
-the counts of the most common words; rarer words are looked up by a join.
+leave. The end of a text counts as a token, and the first word follows an end.
+
+All words and all pairs of the corpus are counted. Pairs seen fewer than
+``LEAST_TIMES`` times leave their share to the backoff, which keeps the tables
+small and the model normalised. Both tables are partitioned files. A text scores
+
+    sum over words of (log P(w) + log backoff(w)) + sum over known pairs of gain(h, w)
+
+where the gain turns the backed-off value into that of the pair. So scoring is
+one lookup of each word and pair: tasks hold the most common ones, and a join
+with the tables finds the others.
 """
 
 from __future__ import annotations
@@ -16,19 +22,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import written
 from ledgerloom.llm.words import TO_LOWER, span_hashes, text_slices, word_bounds
 
-PAIR_SHARE = 4_096
-COMMON_WORDS = 2**19
+LEAST_TIMES = 2
+HELD_WORDS = 2**19
+HELD_PAIRS = 2**20
+FILTER_BITS = 28
 DISCOUNTED_COUNTS = 5
 CHUNK_TOKENS = 4_000_000
-END = np.uint64(1)
+END = np.uint64(0xD1B54A32D192ED03)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,46 +65,83 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * factors[np.minimum(counts, DISCOUNTED_COUNTS + 1)]
+@dataclass
+class Held:
+    """What every task keeps: common words and pairs in order of their keys, and which pairs may be in the table.
+
+    ``values`` are what a word or pair adds to the score.
+    """
+
+    words: np.ndarray
+    times: np.ndarray
+    word_values: np.ndarray
+    pairs: np.ndarray
+    pair_values: np.ndarray
+    maybe: np.ndarray
+    unseen: float
 
 
 @dataclass
 class Model:
-    """``words``: the table (word, times). The arrays cover the common words, in order of their hashes."""
+    """``words``: (word, times, single, backoff, scale), logarithms to base 10; ``pairs``: (key, times, gain).
+
+    The tables hold one row for each word, and for each pair seen often enough.
+    ``unseen`` is the logarithm of what all words never seen have together.
+    """
 
     words: DataFrame
+    pairs: DataFrame
     train_tokens: int
     distinct: int
-    factors: np.ndarray
-    seen_share: float
     unseen: float
-    common: np.ndarray
-    times: np.ndarray
-    pair_rank: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
+    held: Held
+    least_word: int
+    least_pair: int
+
+
+def pair_keys(found: np.ndarray) -> np.ndarray:
+    """A key for each token with the one before it; ``_pair_key`` is the same for columns."""
+    return np.roll(found, 1) ^ ((found << np.uint64(1)) | (found >> np.uint64(63)))
+
+
+def _pair_key(before: str, word: str) -> Column:
+    turned = F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63))
+    return F.col(before).bitwiseXOR(turned)
+
+
+def _counted(docs: DataFrame, text_col: str) -> DataFrame:
+    """(word, times) of all tokens; added up per slice of text before they are shuffled."""
 
-    def word_log10(self, times: np.ndarray) -> np.ndarray:
-        """log10 P(w) of words by how often they were seen."""
-        share = self.seen_share * discounted(times, self.factors) / max(1, self.train_tokens)
-        return np.log10(np.where(times > 0, share, self.unseen))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0), CHUNK_TOKENS):
+                found, times = np.unique(tokens(data, offsets)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "times"])
+
+    return (docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "word long, times long")
+            .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def _counted(docs: DataFrame, text_col: str, pick) -> DataFrame:
-    """(key, times) summed over all texts; ``pick`` makes the keys from tokens and text starts."""
+def _counted_pairs(docs: DataFrame, text_col: str) -> DataFrame:
+    """(before, word, pair_times) of all pairs of neighbours; added up per task before they are shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def emit() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            # Every slice ends with an end, so a slice's first word follows the end before it.
+            found = np.concatenate(held)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "times"])
+            _, at, times = np.unique(pair_keys(found), return_index=True, return_counts=True)
+            before = np.roll(found, 1)[at]
+            order = np.argsort(before)  # like values side by side compress well
+            return pa.RecordBatch.from_arrays(
+                [pa.array(before[order].view(np.int64)), pa.array(found[at[order]].view(np.int64)), pa.array(times[order])],
+                ["before", "word", "pair_times"])
 
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                held.append(pick(*tokens(data, offsets)))
+                held.append(tokens(data, offsets)[0])
                 size += len(held[-1])
                 if size >= CHUNK_TOKENS:
                     yield emit()
@@ -105,65 +149,105 @@ def _counted(docs: DataFrame, text_col: str, pick) -> DataFrame:
         if size:
             yield emit()
 
-    return (docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "key long, times long")
-            .groupBy("key").agg(F.sum("times").alias("times")))
+    return (docs.select(F.col(text_col).cast("binary")).mapInArrow(run, "before long, word long, pair_times long")
+            .groupBy("before", "word").agg(F.sum("pair_times").alias("pair_times")))
 
 
-def ranks(found: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Index of each token among the sorted ``words``, or -1."""
-    if not len(words):
-        return np.full(len(found), -1)
-    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-    return np.where(words[at] == found, at, -1)
+def _histogram(table: DataFrame, times: str) -> dict[int, int]:
+    """How many rows were seen how often: one entry per distinct count, about the root of the corpus size."""
+    return {row[0]: row[1] for row in table.groupBy(times).agg(F.count("*")).collect()}
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Learn from every row of ``docs``; null text counts as empty, which is one end token."""
-    words = written(_counted(docs, text_col, lambda found, _: found).repartition("key"), "katz_words")
-    # How many words were seen how often: one row per distinct count, about the root of the corpus size.
-    histogram = {row["times"]: row["n"] for row in words.groupBy("times").agg(F.count("*").alias("n")).collect()}
-    total, distinct = sum(r * n for r, n in histogram.items()), sum(histogram.values())
-    factors = discounts(histogram)
-    seen = sum(n * float(discounted(np.array([r]), factors)[0]) for r, n in histogram.items()) / max(1, total)
-    unseen = max(1 - seen, 1 / (total + 1))
-
-    least, held = max(histogram, default=0) + 1, 0
+def _least_held(histogram: dict[int, int], most: int) -> int:
+    """The smallest count such that at most ``most`` rows have it or a larger one."""
+    least = max(histogram, default=0) + 1
     for times in sorted(histogram, reverse=True):
-        held += histogram[times]
-        if held > COMMON_WORDS:
+        most -= histogram[times]
+        if most < 0:
             break
         least = times
-    common = words.where(F.col("times") >= least).toPandas()
-    keys = common["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, times = keys[order], common["times"].to_numpy(np.int64)[order]
-
-    paired = np.flatnonzero(times * PAIR_SHARE >= total)
-    pair_words, size = keys[paired], len(paired)
-
-    def neighbours(found: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        rank = ranks(found, pair_words)
-        both = (rank[:-1] >= 0) & (rank[1:] >= 0)
-        both[begins[1:-1] - 1] = False  # an end and the next text's first word
-        return rank[:-1][both] * size + rank[1:][both]
-
-    pairs = written(_counted(docs, text_col, neighbours), "katz_pairs").toPandas() if size else pd.DataFrame({"key": [], "times": []})
-    counts = np.zeros(size * size, np.int64)
-    counts[pairs["key"].to_numpy(np.int64)] = pairs["times"].to_numpy(np.int64)
-    of_counts = dict(zip(*(x.tolist() for x in np.unique(counts[counts > 0], return_counts=True))))
-    model = Model(words, total, distinct, factors, (1 - unseen) / seen if seen else 1.0, unseen, keys, times,
-                  np.full(len(keys), -1), np.zeros(0), np.zeros((0, 0)))
-    model.pair_rank[paired] = np.arange(size)
-    after = discounted(counts, discounts(of_counts)).reshape(size, size) / np.maximum(times[paired], 1)[:, None]
-    single = 10 ** model.word_log10(times[paired])
-    # What is left after h, over what the words not seen after h have by themselves. One part in a
-    # million always stays, should every word after h have been seen too often for a discount.
-    kept = np.minimum(1.0, (1 - 1e-6) / np.maximum(after.sum(1), 1e-300))
-    after *= kept[:, None]
-    model.backoff = np.log10((1 - after.sum(1)) / (1 - (after > 0) @ single)) if size else np.zeros(0)
-    with np.errstate(divide="ignore"):
-        model.pairs = np.where(after > 0, np.log10(after), model.backoff[:, None] + np.log10(single))
-    return model
+    return least
+
+
+def _discounted(times: str, factors: np.ndarray) -> Column:
+    return F.col(times) * F.element_at(F.array(*map(F.lit, factors[1:].tolist())),
+                                       F.least(times, F.lit(DISCOUNTED_COUNTS + 1)).cast("int"))
+
+
+def _with_words(rows: DataFrame, key: str, words: DataFrame, least: int) -> DataFrame:
+    """Join ``words`` on ``key``. At most ``HELD_WORDS`` common ones are sent to all tasks; only rows with others move."""
+    words = words.withColumnRenamed("word", key)
+    common = rows.join(F.broadcast(words.where(F.col("times") >= least)), key, "left")
+    rest = common.where("times IS NULL").select(rows.columns).join(words, key)
+    return common.where("times IS NOT NULL").unionByName(rest)
+
+
+def _sorted(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of bounded size, in order of the first, which becomes unsigned."""
+    columns = [column.to_numpy() for column in table.toArrow().columns]
+    columns[0] = columns[0].view(np.uint64)
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _maybe_known(pairs: DataFrame) -> np.ndarray:
+    """One bit for each value of a key's first ``FILTER_BITS`` bits: whether a pair of the table has it."""
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    out = np.zeros((2**FILTER_BITS // 32_768, 4_096), np.uint8)
+    for part, bits in parts:
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def train(docs: DataFrame, text_col: str = "text") -> Model:
+    """Learn from every row of ``docs``; null text counts as empty, which is one end token."""
+    left_out = Observation()
+    pairs = _counted_pairs(docs, text_col).observe(
+        left_out, *(F.count_if(F.col("pair_times") == r).alias(str(r)) for r in range(1, LEAST_TIMES)))
+    words = written(_counted(docs, text_col), "katz_word_counts")
+    pairs = written(pairs.where(F.col("pair_times") >= LEAST_TIMES), "katz_pair_counts")
+
+    word_counts, pair_counts = _histogram(words, "times"), _histogram(pairs, "pair_times")
+    total, distinct = sum(r * n for r, n in word_counts.items()), sum(word_counts.values())
+    factors = discounts(word_counts)
+    seen = sum(r * n * factors[min(r, DISCOUNTED_COUNTS + 1)] for r, n in word_counts.items()) / max(1, total)
+    unseen = max(1 - seen, 1 / (total + 1))
+    least_word, least_pair = _least_held(word_counts, HELD_WORDS), _least_held(pair_counts, HELD_PAIRS)
+    pair_factors = discounts(pair_counts | {int(r): n for r, n in left_out.get.items()})
+
+    share = _discounted("times", factors) * F.lit((1 - unseen) / seen / total if seen else 1.0)
+    words = words.withColumn("single", F.log10(share))
+    after = _with_words(pairs, "word", words, least_word).groupBy(F.col("before").alias("of")).agg(
+        F.sum(_discounted("pair_times", pair_factors)).alias("paired"), F.sum(F.pow(F.lit(10.0), "single")).alias("singles"))
+    # What is left after h, over what the words without a pair after h have by themselves. Where no pair
+    # of h is discounted, h keeps one part in (times + 1) for other words.
+    paired = F.least(F.col("paired") / F.col("times"), F.col("times") / (F.col("times") + 1))
+    words = written(words.join(after, F.col("word") == F.col("of"), "left").select(
+        "word", "times", "single",
+        F.coalesce(F.log10((1 - paired) / (1 - F.col("singles"))), F.lit(0.0)).alias("backoff"),
+        F.log10(paired / F.col("paired")).alias("scale")), "katz_words")
+    of_word = _with_words(pairs, "word", words.select("word", "times", "single"), least_word).drop("times")
+    gains = _with_words(of_word, "before", words.select("word", "times", "backoff", "scale"), least_word)
+    pairs = written(gains.select(
+        _pair_key("before", "word").alias("key"), F.col("pair_times").alias("times"),
+        (F.log10(_discounted("pair_times", pair_factors)) + F.col("scale") - F.col("backoff") - F.col("single"))
+        .cast("float").alias("gain")), "katz_pairs")
+
+    unseen = float(np.log10(unseen))
+    held = Held(*_sorted(words.where(F.col("times") >= least_word).select("word", "times", F.col("single") + F.col("backoff"))),
+                *_sorted(pairs.where(F.col("times") >= least_pair).select("key", "gain")), _maybe_known(pairs), unseen)
+    return Model(words, pairs, total, distinct, unseen, held, least_word, least_pair)
+
+
+def places(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``found`` are among the sorted ``keys``, and where those are."""
+    if not len(keys):
+        return np.zeros(len(found), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+    known = keys[at] == found
+    return known, at[known]
 
 
 def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: str = "text") -> DataFrame:
@@ -172,49 +256,48 @@ def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: s
     Columns: those given in ``columns``, then n_tokens (words and the end),
     n_known (tokens seen in training), base_score (add-one word model) and score.
     """
-    context = docs.sparkSession.sparkContext.broadcast(
-        Model(None, *(getattr(model, name) for name in list(Model.__dataclass_fields__)[1:])))
+    context = docs.sparkSession.sparkContext.broadcast(model.held)
     base = np.log10(model.train_tokens + model.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = context.value
-        word_scores, plus_one = known.word_log10(known.times), np.log10(known.times + 1)
+        held = context.value
         for batch in batches:
             for lo, hi, data, offsets in text_slices(batch.column(0)):
                 found, begins = tokens(data, offsets)
-                rank = ranks(found, known.common)
-                common = rank >= 0
-                pair = np.where(common, known.pair_rank[rank], -1) if len(known.common) else rank
-                before = np.concatenate([[-1], pair[:-1]])
-                before[begins[:-1]] = -1
-                value = np.where(common, word_scores[rank], 0) if len(known.common) else np.zeros(len(found))
-                if len(known.backoff):
-                    value += np.where(before >= 0, known.backoff[before], 0)
-                    both = (before >= 0) & (pair >= 0)
-                    value[both] = known.pairs[before[both], pair[both]]
-                add_one = np.where(common, plus_one[rank], 0) if len(known.common) else np.zeros(len(found))
-                rare = np.flatnonzero(~common)
+                common, at = places(found, held.words)
+                value, add_one = np.full(len(found), held.unseen), np.zeros(len(found))
+                value[common], add_one[common] = held.word_values[at], np.log10(held.times[at] + 1)
+
+                keys = pair_keys(found)
+                place = keys >> np.uint64(64 - FILTER_BITS)
+                maybe = np.flatnonzero(held.maybe[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                paired, at = places(keys[maybe], held.pairs)
+                value[maybe[paired]] += held.pair_values[at]
+
+                # Words and pairs to look up, text by text.
+                rare = np.concatenate([np.flatnonzero(~common), maybe[~paired]])
+                asked = np.concatenate([found[~common], keys[maybe[~paired]]])
+                order = np.argsort(rare, kind="stable")
                 sums = [np.add.reduceat(x, begins[:-1]) for x in (common.astype(np.int64), add_one, value)]
                 yield pa.RecordBatch.from_arrays([
                     *(c.slice(lo, hi - lo) for c in batch.columns[1:]), pa.array(np.diff(begins)), *map(pa.array, sums),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, begins).astype(np.int32)),
-                                             pa.array(found[rare].view(np.int64)))],
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare[order], begins).astype(np.int32)),
+                                             pa.array(asked[order].view(np.int64)))],
                     [*batch.schema.names[1:], "n_tokens", "n_common", "add_one", "value", "rare"])
 
     sent = docs.select(F.col(text_col).cast("binary").alias("text"), *(c.alias(name) for name, c in columns.items()))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sent.schema[1:])
-    local = sent.mapInArrow(run, f"{kept}, n_tokens long, n_common long, add_one double, value double, rare array<long>")
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in sent.schema[1:])
+    local = sent.mapInArrow(run, f"{kept}n_tokens long, n_common long, add_one double, value double, rare array<long>")
     local = written(local.withColumn("row", F.monotonically_increasing_id()), "katz_scores")
 
-    # Words that tasks don't hold: their counts come from the table.
-    factor = F.element_at(F.array(*map(F.lit, model.factors[1:].tolist())),
-                          F.least("times", F.lit(DISCOUNTED_COUNTS + 1)).cast("int"))
-    share = F.col("times") * factor * F.lit(model.seen_share / max(1, model.train_tokens))
-    looked_up = (
-        local.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left").groupBy("row").agg(
-            F.count("times").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("times", F.lit(0)) + 1)).alias("rare_add_one"),
-            F.sum(F.log10(F.when(F.col("times").isNotNull(), share).otherwise(F.lit(float(model.unseen))))).alias("rare_value")))
+    # Tasks took every word they don't hold for an unseen one and every such pair for an unknown one.
+    word_gain = F.col("single") + F.col("backoff") - F.lit(model.unseen)
+    table = model.words.where(F.col("times") < model.least_word).select(
+        F.col("word").alias("key"), "times", word_gain.cast("float").alias("gain")).union(
+        model.pairs.where(F.col("times") < model.least_pair).select("key", F.lit(0).cast("long"), "gain"))
+    looked_up = local.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row").agg(
+        F.count_if(F.col("times") > 0).alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_add_one"),
+        F.sum("gain").alias("rare_value"))
     zero = F.lit(0)
     return local.join(looked_up, "row", "left").select(
         *columns, "n_tokens", (F.col("n_common") + F.coalesce("rare_known", zero)).alias("n_known"),
