@@ -2,16 +2,16 @@
 
 Accounts map to the roles revenue, COGS or OpEx by exact, case-sensitive
 match; any other account (``Interest``, ``revenue``, ``Revenue ``) has no role
-and adds nothing to the P&L, though its month still appears. The mapping is
-a small table (``account_roles``) and is compiled into a ``CASE`` expression,
-so tagging rows costs no join and stays inside generated code.
+and adds nothing to the P&L, though its month still appears. The mapping is a
+table of any size (``account_roles``), joined by account once the ledger is
+reduced to sums per account. Spark broadcasts it where its size allows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVENUE = "revenue"
@@ -28,44 +28,31 @@ DEFAULT_ROLES = (
     ("R&D", OPEX, 5),
 )
 
-# The account-role table is configuration; refuse one larger than this
-# instead of pulling an unbounded table to the driver.
-MAX_ROLE_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class AccountRoles:
-    """An immutable account -> (role, line order) mapping."""
+    """Account -> (role, line order): the given ``table``, or else the ``entries``."""
 
     entries: tuple[tuple[str, str, int], ...] = DEFAULT_ROLES
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, roles: DataFrame) -> "AccountRoles":
-        """Read a table shaped like ``account_roles`` (account, role, line_order)."""
-        rows = roles.select("account", "role", "line_order").limit(MAX_ROLE_ROWS + 1).collect()
-        if len(rows) > MAX_ROLE_ROWS:
-            raise ValueError(f"account-role table has more than {MAX_ROLE_ROWS} rows")
-        entries = tuple(sorted((r["account"], r["role"], r["line_order"]) for r in rows if r["account"] is not None))
-        return cls(entries)
-
-    def accounts(self, role: str) -> list[str]:
-        return [a for a, r, _ in self.entries if r == role]
-
-    def role_of(self, account: Column) -> Column:
-        """The role of ``account`` by exact match, NULL when it has none."""
-        expr = None
-        for name, role, _ in self.entries:
-            cond = account == F.lit(name)
-            expr = F.when(cond, F.lit(role)) if expr is None else expr.when(cond, F.lit(role))
-        return expr if expr is not None else F.lit(None).cast("string")
-
-    def line_order_of(self, account: Column) -> Column:
-        """Statement line order of ``account``, NULL when it has no role."""
-        expr = None
-        for name, _, order in self.entries:
-            cond = account == F.lit(name)
-            expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
-        return expr if expr is not None else F.lit(None).cast("int")
-
-    def known_accounts(self) -> list[str]:
-        return [a for a, _, _ in self.entries]
+        """Use a table shaped like ``account_roles`` (account, role, line_order).
+
+        An account listed more than once has the first of its roles by name.
+        """
+        first = roles.groupBy("account").agg(F.min(F.struct("role", "line_order")).alias("_first"))
+        return cls((), first.where("account IS NOT NULL").select("account", "_first.role", "_first.line_order"))
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """One row (account, role, line_order) per account with a role."""
+        if self.table is not None:
+            return self.table
+        rows = [F.struct(F.lit(a).alias("account"), F.lit(r).alias("role"), F.lit(n).alias("line_order"))
+                for a, r, n in self.entries]
+        return spark.range(1).select(F.inline(F.array(*rows)))
+
+    def tag(self, rows: DataFrame) -> DataFrame:
+        """Add ``role`` and ``line_order`` by exact account match, NULL for accounts without a role."""
+        return rows.join(self.frame(rows.sparkSession), "account", "left")

@@ -64,15 +64,7 @@ def trailing_periods(actuals: DataFrame, n: int = 12) -> DataFrame:
 
 def assign_roles(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
     """Tag each actuals row with its P&L role by exact account match (NULL: no role)."""
-    return actuals.select(
-        "entry_id",
-        "entity",
-        "date",
-        "business_unit",
-        "account",
-        roles.role_of(F.col("account")).alias("role"),
-        "value",
-    )
+    return roles.tag(actuals).select("entry_id", "entity", "date", "business_unit", "account", "role", "value")
 
 
 def unmapped_accounts(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
@@ -82,16 +74,15 @@ def unmapped_accounts(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
     surrounding white space and letter case are ignored (``revenue``,
     ``Revenue ``, `` COGS``): most likely a typo that silently drops amounts.
     """
-    known = [a.strip().lower() for a in roles.known_accounts()]
-    normalized = F.lower(F.regexp_replace(F.col("account"), r"^\s+|\s+$", ""))
-    return (
-        actuals.where(roles.role_of(F.col("account")).isNull())
-        .groupBy("entity", "account")
-        .agg(
-            F.count(F.lit(1)).alias("n_entries"),
-            F.sum("value").cast(SUM_TYPE).alias("value"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-        .withColumn("variant", F.coalesce(normalized.isin(known), F.lit(False)))
+    normalized = F.lower(F.regexp_replace(F.col("account"), r"^\s+|\s+$", "")).alias("_normalized")
+    known = roles.frame(actuals.sparkSession).select(normalized, F.lit(True).alias("_known")).distinct()
+    per_account = actuals.groupBy("entity", "account").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.sum("value").cast(SUM_TYPE).alias("value"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    unmapped = roles.tag(per_account).where(F.col("role").isNull()).select(*per_account.columns, normalized)
+    return unmapped.join(known, "_normalized", "left").select(
+        *per_account.columns, F.coalesce("_known", F.lit(False)).alias("variant")
     )

@@ -1,26 +1,27 @@
 """Account-level views of the P&L: the OpEx mix and budget against actuals per account.
 
 Both start from the monthly balances (entity x month x unit x account), so
-they cost one pass over the reduced table; the accounts of a role come from
-the account-role configuration, expanded on each P&L row (a handful of
-configured accounts per row, not a join).
+they cost one pass over the reduced table; each P&L row is repeated for every
+account that the account-role configuration lists for the role.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.config import OPEX, AccountRoles
+from ledgerloom.config import OPEX, ROLES, AccountRoles
 from ledgerloom.functions.formatting import ratio
 
 SUM_TYPE = "decimal(38,4)"
 
 
-def _with_accounts(rows: DataFrame, accounts: list[str]) -> DataFrame:
-    if not accounts:
-        return rows.limit(0).withColumn("account", F.lit(None).cast("string"))
-    return rows.withColumn("account", F.explode(F.array(*[F.lit(a) for a in accounts])))
+def _with_accounts(rows: DataFrame, roles: AccountRoles, of: Sequence[str]) -> DataFrame:
+    """Each row once for every account that has one of the roles ``of``."""
+    accounts = roles.frame(rows.sparkSession).select("role", "account")
+    return rows.withColumn("role", F.explode(F.array(*map(F.lit, of)))).join(accounts, "role").drop("role")
 
 
 def opex_breakdown_history(balances: DataFrame, pnl: DataFrame, roles: AccountRoles) -> DataFrame:
@@ -29,13 +30,8 @@ def opex_breakdown_history(balances: DataFrame, pnl: DataFrame, roles: AccountRo
     One row per P&L month and configured OpEx account (0 when the month has
     none of it); shares are NULL when revenue, respectively OpEx, is 0.
     """
-    accounts = roles.accounts(OPEX)
-    sums = (
-        balances.where(F.col("account").isin(accounts) if accounts else F.lit(False))
-        .groupBy("entity", "date", "account")
-        .agg(F.sum("value").cast(SUM_TYPE).alias("amount"))
-    )
-    grid = _with_accounts(pnl.select("entity", "date", "revenue", "opex"), accounts)
+    sums = balances.groupBy("entity", "date", "account").agg(F.sum("value").cast(SUM_TYPE).alias("amount"))
+    grid = _with_accounts(pnl.select("entity", "date", "revenue", "opex"), roles, [OPEX])
     joined = grid.join(sums, ["entity", "date", "account"], "left").withColumn(
         "amount", F.coalesce(F.col("amount"), F.lit(0).cast(SUM_TYPE))
     )
@@ -58,15 +54,10 @@ def budget_vs_actual_by_account(balances: DataFrame, pnl: DataFrame, current_bud
     skipped, 0 if none), prorated by the months reported so far in the year,
     as for revenue in the KPI record.
     """
-    accounts = roles.known_accounts()
     ytd = Window.partitionBy("entity", F.year("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     months = pnl.select("entity", "date", F.count(F.lit(1)).over(ytd).alias("n_ytd"))
-    monthly = (
-        balances.where(F.col("account").isin(accounts) if accounts else F.lit(False))
-        .groupBy("entity", "date", "account")
-        .agg(F.sum("value").alias("_actual"))
-    )
-    grid = _with_accounts(months, accounts).join(monthly, ["entity", "date", "account"], "left")
+    monthly = balances.groupBy("entity", "date", "account").agg(F.sum("value").alias("_actual"))
+    grid = _with_accounts(months, roles, ROLES).join(monthly, ["entity", "date", "account"], "left")
     by_account_ytd = (
         Window.partitionBy("entity", "account", F.year("date")).orderBy("date")
         .rowsBetween(Window.unboundedPreceding, 0)

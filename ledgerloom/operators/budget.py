@@ -50,12 +50,10 @@ def budget_from_trailing(
         .groupBy(*BUDGET_KEYS)
         .agg(F.sum("value").cast(SUM_TYPE).alias("trailing_sum"))
     )
-    accounts = roles.accounts(REVENUE)
-    is_revenue = F.col("account").isin(accounts) if accounts else F.lit(False)
-    scaled = F.when(is_revenue, F.col("trailing_sum") * _decimal_literal(revenue_factor)).otherwise(
+    scaled = F.when(F.col("role") == REVENUE, F.col("trailing_sum") * _decimal_literal(revenue_factor)).otherwise(
         F.col("trailing_sum") * _decimal_literal(other_factor)
     )
-    return trailing.withColumn("budget", F.bround(scaled, 0).cast(SUM_TYPE))
+    return roles.tag(trailing).select(*trailing.columns, F.bround(scaled, 0).cast(SUM_TYPE).alias("budget"))
 
 
 def budget_trailing_vs_submitted(current_budget: DataFrame, draft: DataFrame) -> DataFrame:

@@ -100,10 +100,8 @@ def annual_revenue_budget(current_budget: DataFrame, roles: AccountRoles,
 
     One row per entity with any current budget line. Blank budgets are skipped.
     """
-    accounts = roles.accounts(REVENUE)
-    is_revenue = F.col("account").isin(accounts) if accounts else F.lit(False)
-    return current_budget.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(is_revenue, F.col("budget"))), F.lit(0)).cast(SUM_TYPE).alias("revenue_budget")
+    return roles.tag(current_budget).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("role") == REVENUE, F.col("budget"))), F.lit(0)).cast(SUM_TYPE).alias("revenue_budget")
     )
 
 
@@ -234,10 +232,8 @@ def unit_budget_variance(unit_pnl: DataFrame, pnl: DataFrame, current_budget: Da
     Proration uses the company's months reported this year, as for the
     company budget, so unit and company variances are on the same basis.
     """
-    accounts = roles.accounts(REVENUE)
-    is_revenue = F.col("account").isin(accounts) if accounts else F.lit(False)
     unit_budget = (
-        current_budget.where(is_revenue & F.col("business_unit").isNotNull())
+        roles.tag(current_budget).where((F.col("role") == REVENUE) & F.col("business_unit").isNotNull())
         .groupBy("entity", "business_unit")
         .agg(F.sum("budget").alias("unit_budget"))
     )

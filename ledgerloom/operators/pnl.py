@@ -1,7 +1,7 @@
 """Company and business-unit P&L.
 
-Revenue, COGS and OpEx are conditional sums in one aggregation (one exchange,
-partial aggregation), rather than a pivot, which needs a second exchange.
+Rows are first reduced to sums per account, which then get their roles; revenue,
+COGS and OpEx are conditional sums over those, rather than a pivot.
 Amounts stay exact decimals; margins are doubles divided once from the
 exact sums and are NULL when revenue is 0.
 
@@ -35,17 +35,16 @@ PIVOT_ACCOUNTS = (
 )
 
 
-def _role_sum(roles: AccountRoles, role: str) -> Column:
-    accounts = roles.accounts(role)
-    cond = F.col("account").isin(accounts) if accounts else F.lit(False)
-    return F.sum(F.when(cond, F.col("value")).otherwise(_zero())).cast(SUM_TYPE)
+def _role_sum(role: str) -> Column:
+    return F.sum(F.when(F.col("role") == role, F.col("value")).otherwise(_zero())).cast(SUM_TYPE)
 
 
 def _role_sums(rows: DataFrame, keys: list[str], roles: AccountRoles) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        _role_sum(roles, REVENUE).alias("revenue"),
-        _role_sum(roles, COGS).alias("cogs"),
-        _role_sum(roles, OPEX).alias("opex"),
+    per_account = rows.groupBy(*keys, "account").agg(F.sum("value").cast(SUM_TYPE).alias("value"))
+    return roles.tag(per_account).groupBy(*keys).agg(
+        _role_sum(REVENUE).alias("revenue"),
+        _role_sum(COGS).alias("cogs"),
+        _role_sum(OPEX).alias("opex"),
     )
 
 

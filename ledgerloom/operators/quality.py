@@ -92,14 +92,18 @@ def ledger_quality_summary(delivered: DataFrame, roles: AccountRoles) -> DataFra
         F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("n_corrected"),
     )
     current = ledger_current_state(delivered, ACTUALS_SOURCE_COLUMNS)
-    month = first_of_month(F.col("posting_date"))
-    state = current.groupBy("entity").agg(
-        F.count(F.when(F.col("amount").isNull(), F.lit(1))).alias("n_null_amount"),
-        F.count(F.when(F.col("business_unit").isNull(), F.lit(1))).alias("n_null_unit"),
-        F.count(F.when(roles.role_of(F.col("account")).isNull(), F.lit(1))).alias("n_unmapped"),
-        F.min(month).alias("first_month"),
-        F.max(month).alias("last_month"),
-        F.count_distinct(month).alias("n_months"),
+    per_account = current.groupBy("entity", "account", first_of_month(F.col("posting_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("amount").isNull()).alias("n_null_amount"),
+        F.count_if(F.col("business_unit").isNull()).alias("n_null_unit"),
+    )
+    state = roles.tag(per_account).groupBy("entity").agg(
+        F.sum("n_null_amount").alias("n_null_amount"),
+        F.sum("n_null_unit").alias("n_null_unit"),
+        F.sum(F.when(F.col("role").isNull(), F.col("n"))).alias("n_unmapped"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("n_months"),
     )
     span = months_between_dates(F.col("last_month"), F.col("first_month")) + 1
     # An entity whose postings have all moved to others was delivered rows but has no current ones.

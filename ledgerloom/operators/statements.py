@@ -74,12 +74,12 @@ def statement_export(wide: DataFrame, roles: AccountRoles) -> DataFrame:
     each block's first line only."""
     order = [
         F.col("business_unit").asc_nulls_first(),
-        roles.line_order_of(F.col("account")).asc_nulls_last(),
+        F.col("line_order").asc_nulls_last(),
         F.col("account").asc(),
     ]
     line_no = F.row_number().over(Window.partitionBy("entity").orderBy(*order))
     first_in_block = F.row_number().over(Window.partitionBy("entity", "business_unit").orderBy(*order[1:])) == 1
-    return wide.select(
+    return roles.tag(wide).select(
         "entity",
         line_no.alias("line_no"),
         F.when(first_in_block & F.col("business_unit").isNotNull(), F.col("business_unit")).alias("unit_label"),
