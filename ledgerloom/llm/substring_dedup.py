@@ -10,6 +10,9 @@ under one key. A block that occurs earlier as a whole becomes part of a factor a
 once; where a factor begins or ends, inside a block, each window is looked up by
 itself. Matches that touch join to the longest factors, and those of at least a
 window's length are the duplicate spans.
+
+Most anchors of natural text occur once. A first pass over the texts finds out
+which may occur again, and only blocks with those are moved and compared.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from ledgerloom.llm.words import mixed, run_hashes, span_hashes, text_slices, wo
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 CHUNK_BLOCKS = 500_000
-BLOCKS = "anchor long, doc_id long, start int, windows array<int>, size int, copied boolean"
+FILTER_BITS = 28
+BLOCKS = "anchor long, doc_id long, start int, windows array<long>, size int, copied boolean"
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,16 +72,62 @@ def _first_copies(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, star
     return first
 
 
+def _inside(at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Places of all windows of the blocks given by first window and count."""
+    return np.repeat(at - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def shared_anchors(texts: DataFrame) -> np.ndarray:
+    """One bit for each value of an anchor's last ``FILTER_BITS`` bits: whether blocks with it can repeat anything.
+
+    It is set where several blocks have the value, or a block has one window twice.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def emit() -> pa.RecordBatch:
+            places, times = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(places >> 15), pa.array(places & 32_767), pa.array(times > 1)], ["part", "bit", "many"])
+
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                starts, ends, firsts = word_bounds(data, offsets)
+                anchor, _, at, counts, windows = blocks(span_hashes(data, starts, ends), firsts)
+                again = np.ones(counts.sum(), bool)
+                again[np.unique(windows[_inside(at, counts)], return_index=True)[1]] = False
+                found = np.concatenate([anchor, np.repeat(anchor, counts)[again]])
+                held.append((found & np.uint64(2**FILTER_BITS - 1)).astype(np.int32))
+                size += len(found)
+                if size >= CHUNK_BLOCKS:
+                    yield emit()
+                    size = 0
+        if size:
+            yield emit()
+
+    parts = (texts.mapInArrow(run, "part int, bit int, many boolean").repartition("part")
+             .groupBy("part", "bit").agg(((F.count("*") > 1) | F.bool_or("many")).alias("shared")).where("shared")
+             .groupBy("part").agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("bits")).collect())
+    out = np.zeros((2**FILTER_BITS // 32_768, 4_096), np.uint8)
+    for part, bits in parts:
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
 def indexed_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """All blocks of all texts.
+    """The blocks of all texts, without those whose anchor occurs only once.
 
     Of equal blocks read by one task, only the earliest carries its windows; the
     others are copies whatever else the corpus holds and are spread by place, so
     that a passage shared by very many documents makes few rows with one key.
     """
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary").alias("text"))
+    context = docs.sparkSession.sparkContext.broadcast(shared_anchors(texts.select("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        shared, held, size = context.value, [], 0
 
         def emit() -> pa.RecordBatch:
             anchor, content, doc, start, counts = (np.concatenate(x) for x in list(zip(*held))[:5])
@@ -96,12 +146,13 @@ def indexed_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for lo, _, data, offsets in text_slices(batch.column(1)):
                 starts, ends, firsts = word_bounds(data, offsets)
                 anchor, content, at, counts, windows = blocks(span_hashes(data, starts, ends), firsts)
+                place = anchor & np.uint64(2**FILTER_BITS - 1)
+                kept = (shared[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                anchor, content, at, counts = anchor[kept], content[kept], at[kept], counts[kept]
                 if not len(at):
                     continue
                 text_of = np.searchsorted(firsts, at, "right") - 1
-                inside = np.repeat(at - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                held.append((anchor, content, ids[text_of + lo], at - firsts[text_of], counts,
-                             (windows[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                held.append((anchor, content, ids[text_of + lo], at - firsts[text_of], counts, windows[_inside(at, counts)].view(np.int64)))
                 size += len(at)
                 if size >= CHUNK_BLOCKS:
                     yield emit()
@@ -109,8 +160,7 @@ def indexed_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if size:
             yield emit()
 
-    return (docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-            .mapInArrow(run, BLOCKS))
+    return texts.mapInArrow(run, BLOCKS)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
