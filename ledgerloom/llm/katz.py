@@ -5,9 +5,9 @@ with h, or, for other pairs, the backoff weight of h times P(w). P(w) is the
 discounted share of the word, and all words never seen share what the discounts
 leave. The end of a text counts as a token, and the first word follows an end.
 
-All words and all pairs of the corpus are counted. Pairs seen fewer than
-``LEAST_TIMES`` times leave their share to the backoff, which keeps the tables
-small and the model normalised. Both tables are partitioned files. A text scores
+All words and all pairs of the corpus are counted and kept, those seen once too:
+most pairs of natural text are of that kind. Both tables are partitioned files. A
+text scores
 
     sum over words of (log P(w) + log backoff(w)) + sum over known pairs of gain(h, w)
 
@@ -23,16 +23,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import written
 from ledgerloom.llm.words import TO_LOWER, span_hashes, text_slices, word_bounds
 
-LEAST_TIMES = 2
 HELD_WORDS = 2**19
 HELD_PAIRS = 2**20
-FILTER_BITS = 28
 DISCOUNTED_COUNTS = 5
 CHUNK_TOKENS = 4_000_000
 END = np.uint64(0xD1B54A32D192ED03)
@@ -67,7 +65,7 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class Held:
-    """What every task keeps: common words and pairs in order of their keys, and which pairs may be in the table.
+    """What every task keeps: common words and pairs in order of their keys.
 
     ``values`` are what a word or pair adds to the score.
     """
@@ -77,7 +75,6 @@ class Held:
     word_values: np.ndarray
     pairs: np.ndarray
     pair_values: np.ndarray
-    maybe: np.ndarray
     unseen: float
 
 
@@ -85,7 +82,7 @@ class Held:
 class Model:
     """``words``: (word, times, single, backoff, scale), logarithms to base 10; ``pairs``: (key, times, gain).
 
-    The tables hold one row for each word, and for each pair seen often enough.
+    The tables hold one row for each word and each pair.
     ``unseen`` is the logarithm of what all words never seen have together.
     """
 
@@ -190,24 +187,10 @@ def _sorted(table: DataFrame) -> list[np.ndarray]:
     return [column[order] for column in columns]
 
 
-def _maybe_known(pairs: DataFrame) -> np.ndarray:
-    """One bit for each value of a key's first ``FILTER_BITS`` bits: whether a pair of the table has it."""
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    parts = pairs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    out = np.zeros((2**FILTER_BITS // 32_768, 4_096), np.uint8)
-    for part, bits in parts:
-        out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.ravel()
-
-
 def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Learn from every row of ``docs``; null text counts as empty, which is one end token."""
-    left_out = Observation()
-    pairs = _counted_pairs(docs, text_col).observe(
-        left_out, *(F.count_if(F.col("pair_times") == r).alias(str(r)) for r in range(1, LEAST_TIMES)))
     words = written(_counted(docs, text_col), "katz_word_counts")
-    pairs = written(pairs.where(F.col("pair_times") >= LEAST_TIMES), "katz_pair_counts")
+    pairs = written(_counted_pairs(docs, text_col), "katz_pair_counts")
 
     word_counts, pair_counts = _histogram(words, "times"), _histogram(pairs, "pair_times")
     total, distinct = sum(r * n for r, n in word_counts.items()), sum(word_counts.values())
@@ -215,7 +198,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     seen = sum(r * n * factors[min(r, DISCOUNTED_COUNTS + 1)] for r, n in word_counts.items()) / max(1, total)
     unseen = max(1 - seen, 1 / (total + 1))
     least_word, least_pair = _least_held(word_counts, HELD_WORDS), _least_held(pair_counts, HELD_PAIRS)
-    pair_factors = discounts(pair_counts | {int(r): n for r, n in left_out.get.items()})
+    pair_factors = discounts(pair_counts)
 
     share = _discounted("times", factors) * F.lit((1 - unseen) / seen / total if seen else 1.0)
     words = words.withColumn("single", F.log10(share))
@@ -237,7 +220,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
 
     unseen = float(np.log10(unseen))
     held = Held(*_sorted(words.where(F.col("times") >= least_word).select("word", "times", F.col("single") + F.col("backoff"))),
-                *_sorted(pairs.where(F.col("times") >= least_pair).select("key", "gain")), _maybe_known(pairs), unseen)
+                *_sorted(pairs.where(F.col("times") >= least_pair).select("key", "gain")), unseen)
     return Model(words, pairs, total, distinct, unseen, held, least_word, least_pair)
 
 
@@ -269,14 +252,12 @@ def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: s
                 value[common], add_one[common] = held.word_values[at], np.log10(held.times[at] + 1)
 
                 keys = pair_keys(found)
-                place = keys >> np.uint64(64 - FILTER_BITS)
-                maybe = np.flatnonzero(held.maybe[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                paired, at = places(keys[maybe], held.pairs)
-                value[maybe[paired]] += held.pair_values[at]
+                paired, at = places(keys, held.pairs)
+                value[paired] += held.pair_values[at]
 
                 # Words and pairs to look up, text by text.
-                rare = np.concatenate([np.flatnonzero(~common), maybe[~paired]])
-                asked = np.concatenate([found[~common], keys[maybe[~paired]]])
+                rare = np.concatenate([np.flatnonzero(~common), np.flatnonzero(~paired)])
+                asked = np.concatenate([found[~common], keys[~paired]])
                 order = np.argsort(rare, kind="stable")
                 sums = [np.add.reduceat(x, begins[:-1]) for x in (common.astype(np.int64), add_one, value)]
                 yield pa.RecordBatch.from_arrays([
