@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType
 from ledgerloom.llm.tables import written
 
 GROUP_DOCUMENTS = 20_000
+LAST_DOCUMENTS = 16
 
 
 @pandas_udf(LongType())
@@ -60,20 +61,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: flo
 def _repeat(rows: pd.DataFrame) -> pd.DataFrame:
     """Repetitions of each document of one group, whose total stays next to the source's rate.
 
-    Going from long to short documents, one is taken once more if that brings
-    the words taken so far closer to the rate; the short ones at the end even
-    out what the long ones left.
+    Documents are taken once more in seeded order, whatever their size, as long
+    as they fit into what is missing. A few of the shortest wait until the end
+    and even out the total.
     """
-    rows = rows.sort_values(["size", "order", "doc_id"], ascending=[False, True, True], kind="stable")
-    rate = rows["rate"].iloc[0]
+    rows = rows.sort_values(["order", "doc_id"], kind="stable")
+    rate, sizes = rows["rate"].iloc[0], rows["size"].to_numpy()
     whole = int(np.floor(rate))
-    part = rate - whole
-    extra, missing = np.zeros(len(rows), np.int64), 0.0
-    for k, size in enumerate(rows["size"].to_numpy()):
-        missing += part * size
-        if part > 0 and missing >= size / 2:
+    missing = (rate - whole) * sizes.sum()
+    extra = np.zeros(len(rows), np.int64)
+    longest_first = np.argsort(-sizes, kind="stable")
+    last = longest_first[len(rows) - min(LAST_DOCUMENTS, len(rows) // 10) :]
+    for k in [*np.setdiff1d(np.arange(len(rows)), last), *last]:
+        if max(1, sizes[k]) <= missing:
             extra[k] = 1
-            missing -= size
+            missing -= sizes[k]
+    # What is missing now is less than any document left; the shortest may still come closer.
+    left = [k for k in longest_first if not extra[k] and sizes[k]]
+    if left and missing > sizes[left[-1]] / 2:
+        extra[left[-1]] = 1
     return rows.assign(repeats=whole + extra)[["doc_id", "source", "size", "source_size", "target", "repeats"]]
 
 
