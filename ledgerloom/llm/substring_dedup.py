@@ -1,15 +1,14 @@
-"""Repeated passages across documents, found by relative Lempel-Ziv parsing.
-
-Every document is written in terms of what stands earlier in the corpus (a
-smaller document id, or further up in the same document). The reference is
-indexed in blocks that the text itself delimits: among the ``ANCHOR_WORDS``-word
-groups of each window of ``WINDOW_WORDS`` words the one with the smallest hash is
-the window's anchor, and consecutive windows with one anchor form a block. Equal
-passages have equal anchors, so all places a block could be copied from meet
-under one key. A block that occurs earlier as a whole becomes part of a factor at
-once; where a factor begins or ends, inside a block, each window is looked up by
-itself. Matches that touch join to the longest factors, and those of at least a
-window's length are the duplicate spans.
+"""Repeated passages across documents, found by looking up every window of words.
+
+A window of ``WINDOW_WORDS`` words repeats if it stands earlier in the corpus too
+(a smaller document id, or further up in the same document). The texts are
+indexed in blocks that they delimit themselves: among the ``ANCHOR_WORDS``-word
+groups of each window the one with the smallest hash is the window's anchor, and
+consecutive windows with one anchor form a block. Equal passages have equal
+anchors, so all places a block could be copied from meet under one key. A block
+that occurs earlier as a whole is a repeat at once; of other blocks each window
+is looked up by itself. Repeats that touch join to the duplicate spans, whose
+words may come from different places.
 
 Most anchors of natural text occur once. A first pass over the texts finds out
 which may occur again, and only blocks with those are moved and compared.
