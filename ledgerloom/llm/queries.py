@@ -15,17 +15,29 @@ from ledgerloom.llm import (
     exact_dedup,
     fingerprints,
     katz,
+    lexical_search,
     line_dedup,
     mixing,
     ngram_join,
     packing,
+    periodic_runs,
     substring_dedup,
     toxicity,
+    url_filter,
     warc,
 )
 from ledgerloom.llm.tables import table
+from ledgerloom.llm.url_filter import Rule
 from ledgerloom.sources.store import job_dir
 
+CRAWL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to WARC files, read them back and tell what each record holds."""
@@ -107,3 +119,26 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share at least 85% of their 4-word shingles, directly or through others."""
     groups = ngram_join.similar_groups(table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest of them, and digests of all runs and of what is left without them."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("back"), (-run["period"]).alias("short"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), "longest.length",
+        (-F.col("longest.short")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.short")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def crawl_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages to keep by their URL."""
+    return url_filter.judge(table(spark, sf_dir, "pages"), CRAWL_RULES)
