@@ -7,19 +7,17 @@ reports and dashboards show identical strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formatting import money, percent, sign_class, signed_percent
 from ledgerloom.functions.months import label_long
 
 
-def management_report_cards(snapshot: DataFrame, entities: DataFrame) -> DataFrame:
-    """The formatted KPI cards per entity at its latest month."""
-    names = entities.select("entity", "company_name")
-    return snapshot.join(names, "entity", "left").select(
-        "entity",
-        "company_name",
+def card_columns() -> list[Column]:
+    """The formatted KPI cards of a KPI record that was joined with the entity's name."""
+    return [
+        F.col("company_name"),
         label_long(F.col("month")).alias("period"),
         money(F.col("revenue")).alias("revenue"),
         money(F.col("ebitda")).alias("ebitda"),
@@ -30,7 +28,13 @@ def management_report_cards(snapshot: DataFrame, entities: DataFrame) -> DataFra
         signed_percent(F.col("rev_vs_budget")).alias("vs_budget"),
         sign_class(F.col("rev_mom")).alias("mom_class"),
         sign_class(F.col("rev_vs_budget")).alias("budget_class"),
-    )
+    ]
+
+
+def management_report_cards(snapshot: DataFrame, entities: DataFrame) -> DataFrame:
+    """The formatted KPI cards per entity at its latest month."""
+    names = entities.select("entity", "company_name")
+    return snapshot.join(names, "entity", "left").select("entity", *card_columns())
 
 
 def unit_display_rows(unit_pnl: DataFrame) -> DataFrame:

@@ -130,12 +130,14 @@ def budget_proration(pnl: DataFrame, annual: DataFrame) -> DataFrame:
     )
 
 
-def kpi_history(pnl: DataFrame, annual: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFrame:
+def kpi_history(pnl: DataFrame, annual: DataFrame, keys: Sequence[str] = ("entity",),
+                extra: Sequence[str] = ()) -> DataFrame:
     """The ten-figure KPI record for every entity and month, each as of that month.
 
     Every figure at month ``m`` uses only rows up to ``m``: growth looks back,
     year-to-date sums run up to the current row, so the whole history is
-    computed in one pass instead of once per selected month.
+    computed in one pass instead of once per selected month. ``extra`` columns
+    of ``pnl`` are kept.
     """
     by_month = _by_month(*keys)
     ytd = _ytd(*keys)
@@ -151,6 +153,7 @@ def kpi_history(pnl: DataFrame, annual: DataFrame, keys: Sequence[str] = ("entit
         F.sum("revenue").over(ytd).cast(SUM_TYPE).alias("ytd_revenue"),
         F.sum("ebitda").over(ytd).cast(SUM_TYPE).alias("ytd_ebitda"),
         F.count(F.lit(1)).over(ytd).alias("_n_ytd"),
+        *extra,
     )
     joined = _with_budget(staged, annual, keys)
     prorated = _prorated(F.col("annual_budget"), F.col("_n_ytd"))
@@ -166,6 +169,7 @@ def kpi_history(pnl: DataFrame, annual: DataFrame, keys: Sequence[str] = ("entit
         "ytd_revenue",
         "ytd_ebitda",
         (ratio(F.col("ytd_revenue"), prorated) - F.lit(1.0)).alias("rev_vs_budget"),
+        *extra,
     )
 
 

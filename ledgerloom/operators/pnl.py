@@ -39,7 +39,8 @@ def _role_sum(role: str) -> Column:
     return F.sum(F.when(F.col("role") == role, F.col("value")).otherwise(_zero())).cast(SUM_TYPE)
 
 
-def _role_sums(rows: DataFrame, keys: list[str], roles: AccountRoles) -> DataFrame:
+def role_sums(rows: DataFrame, keys: list[str], roles: AccountRoles) -> DataFrame:
+    """Revenue, COGS and OpEx sums per ``keys``."""
     per_account = rows.groupBy(*keys, "account").agg(F.sum("value").cast(SUM_TYPE).alias("value"))
     return roles.tag(per_account).groupBy(*keys).agg(
         _role_sum(REVENUE).alias("revenue"),
@@ -55,11 +56,11 @@ def pnl_by_month(actuals: DataFrame, roles: AccountRoles, keys: Sequence[str] =
     or unit (NULL units and accounts with no role still give the month a
     row). Months with no rows are absent, not zero.
     """
-    return pnl_from_sums(_role_sums(actuals, [*keys, "date"], roles), keys)
+    return pnl_from_sums(role_sums(actuals, [*keys, "date"], roles), keys)
 
 
-def pnl_from_sums(sums: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFrame:
-    """P&L lines and margins from per-month revenue, COGS and OpEx sums."""
+def pnl_from_sums(sums: DataFrame, keys: Sequence[str] = ("entity",), extra: Sequence[str] = ()) -> DataFrame:
+    """P&L lines and margins from per-month revenue, COGS and OpEx sums; ``extra`` columns are kept."""
     gross = (F.col("revenue") - F.col("cogs")).cast(SUM_TYPE)
     ebitda = (F.col("revenue") - F.col("cogs") - F.col("opex")).cast(SUM_TYPE)
     return sums.select(
@@ -72,6 +73,7 @@ def pnl_from_sums(sums: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFra
         ebitda.alias("ebitda"),
         ratio(gross, F.col("revenue")).alias("gross_margin"),
         ratio(ebitda, F.col("revenue")).alias("ebitda_margin"),
+        *extra,
     )
 
 
@@ -95,7 +97,7 @@ def account_pivot_by_unit(actuals: DataFrame) -> DataFrame:
 
 
 def _unit_measures(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
-    sums = _role_sums(actuals.where(F.col("business_unit").isNotNull()), ["entity", "date", "business_unit"], roles)
+    sums = role_sums(actuals.where(F.col("business_unit").isNotNull()), ["entity", "date", "business_unit"], roles)
     ebitda = (F.col("revenue") - F.col("cogs") - F.col("opex")).cast(SUM_TYPE)
     return sums.select(
         "entity",
@@ -132,7 +134,7 @@ def pnl_by_unit(actuals: DataFrame, roles: AccountRoles, month=None) -> DataFram
         return units.withColumn("rank", _revenue_rank(["entity"]))
     # Reduce to (entity, month, unit) first; the latest month is found on the
     # reduced rows (NULL unit included) instead of on the raw ledger.
-    per_unit = _role_sums(actuals, ["entity", "date", "business_unit"], roles)
+    per_unit = role_sums(actuals, ["entity", "date", "business_unit"], roles)
     latest = per_unit.withColumn("_latest", F.max("date").over(Window.partitionBy("entity")))
     at_latest = latest.where((F.col("date") == F.col("_latest")) & F.col("business_unit").isNotNull())
     ebitda = (F.col("revenue") - F.col("cogs") - F.col("opex")).cast(SUM_TYPE)
@@ -173,13 +175,8 @@ def unit_revenue_share(unit_pnl: DataFrame) -> DataFrame:
     )
 
 
-def waterfall(pnl: DataFrame, keys: Sequence[str] = ("entity", "date")) -> DataFrame:
-    """Five waterfall steps per P&L row: Revenue, COGS, Gross Profit, OpEx, EBITDA.
-
-    Start and end of each bar are computed from the row itself, so no window
-    or shuffle is needed. Step 5 ends at EBITDA. ``keys`` are the columns
-    that identify a P&L row (add ``business_unit`` for unit waterfalls).
-    """
+def waterfall_steps() -> Column:
+    """The five steps of a P&L row as an array: Revenue, COGS, Gross Profit, OpEx, EBITDA."""
     zero = F.lit(0).cast(SUM_TYPE)
     rev, gp, ebitda = F.col("revenue"), F.col("gross_profit"), F.col("ebitda")
 
@@ -193,14 +190,23 @@ def waterfall(pnl: DataFrame, keys: Sequence[str] = ("entity", "date")) -> DataF
             end.cast(SUM_TYPE).alias("end_value"),
         )
 
-    steps = F.array(
+    return F.array(
         step(1, "Revenue", "absolute", rev, zero, rev),
         step(2, "COGS", "relative", -F.col("cogs"), rev, gp),
         step(3, "Gross Profit", "total", gp, zero, gp),
         step(4, "OpEx", "relative", -F.col("opex"), gp, ebitda),
         step(5, "EBITDA", "total", ebitda, zero, ebitda),
     )
-    return pnl.select(*keys, F.inline(steps))
+
+
+def waterfall(pnl: DataFrame, keys: Sequence[str] = ("entity", "date")) -> DataFrame:
+    """Five waterfall steps per P&L row, a row each.
+
+    Start and end of each bar are computed from the row itself, so no window
+    or shuffle is needed. Step 5 ends at EBITDA. ``keys`` are the columns
+    that identify a P&L row (add ``business_unit`` for unit waterfalls).
+    """
+    return pnl.select(*keys, F.inline(waterfall_steps()))
 
 
 def pnl_waterfall(pnl: DataFrame, month=None) -> DataFrame:
@@ -215,7 +221,7 @@ def pnl_waterfall(pnl: DataFrame, month=None) -> DataFrame:
 
 def unit_pnl_lines(actuals: DataFrame, roles: AccountRoles) -> DataFrame:
     """All five P&L lines per entity, month and non-NULL business unit."""
-    sums = _role_sums(actuals.where(F.col("business_unit").isNotNull()), ["entity", "date", "business_unit"], roles)
+    sums = role_sums(actuals.where(F.col("business_unit").isNotNull()), ["entity", "date", "business_unit"], roles)
     return sums.select(
         "entity",
         "date",

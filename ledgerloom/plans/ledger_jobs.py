@@ -21,7 +21,9 @@ from ledgerloom.operators import budget as bud
 from ledgerloom.operators import display
 from ledgerloom.operators import distribution
 from ledgerloom.operators import forecast
+from ledgerloom.operators import group
 from ledgerloom.operators import kpis
+from ledgerloom.operators import pages
 from ledgerloom.operators import periods
 from ledgerloom.operators import pnl as pl
 from ledgerloom.operators import quality
@@ -38,6 +40,7 @@ UTC = dt.timezone.utc
 # Default report parameters of the jobs below.
 AS_OF_MONTH = dt.date(2010, 6, 1)
 TOPK_MONTH = dt.date(2010, 6, 1)
+PAGE_MONTH = dt.date(2015, 12, 1)
 STATEMENT_END = dt.date(2000, 12, 1)
 KNOWN_AT = dt.datetime(2010, 1, 1, tzinfo=UTC)
 RESTATEMENT_T1 = dt.datetime(2009, 12, 31, tzinfo=UTC)
@@ -406,3 +409,27 @@ def budget_vs_actual_by_account(spark: SparkSession, data_dir: str) -> DataFrame
 def unit_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Revenue forecast for the next twelve months per business unit."""
     return forecast.unit_revenue_forecast(unit_history(spark, data_dir), horizon)
+
+
+# --- pages and group views ---------------------------------------------------
+
+def ledger_report_pages(spark: SparkSession, data_dir: str, month: dt.date = PAGE_MONTH) -> DataFrame:
+    """The whole report page of every entity for one month."""
+    return pages.report_pages(actuals(spark, data_dir), annual_budget(spark, data_dir), roles(spark, data_dir),
+                              read_table(spark, data_dir, "entities"), month)
+
+
+def group_consolidated_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly P&L of all entities, with a row per country."""
+    return group.group_consolidated_pnl(monthly_pnl(spark, data_dir), read_table(spark, data_dir, "entities"))
+
+
+def ebitda_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unit and account did to EBITDA since the previous reported month."""
+    return group.ebitda_change_drivers(balances(spark, data_dir), roles(spark, data_dir))
+
+
+def entity_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's place among those of its country on growth and margin."""
+    history = kpis.kpi_history(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))
+    return group.entity_peer_ranking(history, read_table(spark, data_dir, "entities"))

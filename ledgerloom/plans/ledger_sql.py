@@ -609,3 +609,98 @@ UNION ALL SELECT entity, date, business_unit, 2, 'COGS', 'relative', -cogs, reve
 UNION ALL SELECT entity, date, business_unit, 3, 'Gross Profit', 'total', gross_profit, 0, gross_profit FROM lines
 UNION ALL SELECT entity, date, business_unit, 4, 'OpEx', 'relative', -opex, gross_profit, ebitda FROM lines
 UNION ALL SELECT entity, date, business_unit, 5, 'EBITDA', 'total', ebitda, 0, ebitda FROM lines"""
+
+GROUP_CONSOLIDATED_PNL_SQL = _with(*_BASE, PNL_CTE) + """,
+placed AS (
+    SELECT p.*, e.country, b.revenue AS before, CASE WHEN b.entity IS NOT NULL THEN p.revenue END AS still
+    FROM pnl p LEFT JOIN entities e ON p.entity = e.entity
+    LEFT JOIN pnl b ON b.entity = p.entity AND b.date = p.date - INTERVAL 1 YEAR
+),
+levels AS (
+    SELECT 'group' AS level, CAST(NULL AS VARCHAR) AS country, * EXCLUDE (country) FROM placed
+    UNION ALL SELECT 'country' AS level, country, * EXCLUDE (country) FROM placed
+)
+SELECT level, country, date, count(*) AS n_entities, sum(revenue) AS revenue, sum(cogs) AS cogs,
+    sum(gross_profit) AS gross_profit, sum(opex) AS opex, sum(ebitda) AS ebitda,
+    CASE WHEN sum(revenue) <> 0 THEN CAST(sum(gross_profit) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) END AS gross_margin,
+    CASE WHEN sum(revenue) <> 0 THEN CAST(sum(ebitda) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) END AS ebitda_margin,
+    CASE WHEN sum(before) <> 0 THEN CAST(sum(still) AS DOUBLE) / CAST(sum(before) AS DOUBLE) - 1 END AS rev_yoy_like
+FROM levels GROUP BY level, country, date"""
+
+EBITDA_CHANGE_DRIVERS_SQL = _with(*_BASE) + """,
+months AS (
+    SELECT entity, date, lag(date) OVER (PARTITION BY entity ORDER BY date) AS previous_date
+    FROM (SELECT DISTINCT entity, date FROM actuals)
+),
+held AS (
+    SELECT entity, date, business_unit, account, role, sum(value) AS value FROM tagged WHERE role IS NOT NULL
+    GROUP BY ALL
+),
+paired AS (
+    SELECT m.entity, m.date, m.previous_date, h.business_unit, h.account, h.role,
+        CASE WHEN h.date = m.date THEN value ELSE 0 END AS value,
+        CASE WHEN h.date = m.previous_date THEN value ELSE 0 END AS previous_value
+    FROM months m JOIN held h ON h.entity = m.entity AND h.date IN (m.date, m.previous_date)
+    WHERE m.previous_date IS NOT NULL
+)
+SELECT entity, date, previous_date, business_unit, account, sum(value) AS value, sum(previous_value) AS previous_value,
+    (sum(value) - sum(previous_value)) * CASE WHEN role = 'revenue' THEN 1 ELSE -1 END AS effect
+FROM paired GROUP BY entity, date, previous_date, business_unit, account, role"""
+
+
+def _peer_sql(measure: str, name: str) -> str:
+    """Rank and percentile by counting peers one by one."""
+    peers = f"FROM placed p WHERE p.country = k.country AND p.month = k.month AND p.{measure}"
+    return f"""
+    CASE WHEN k.{measure} IS NOT NULL AND k.country IS NOT NULL
+        THEN 1 + (SELECT count(*) {peers} > k.{measure}) END AS {name}_rank,
+    CASE WHEN k.{measure} IS NOT NULL AND (SELECT count(*) {peers} IS NOT NULL) > 1
+        THEN CAST((SELECT count(*) {peers} < k.{measure}) AS DOUBLE) / ((SELECT count(*) {peers} IS NOT NULL) - 1)
+        END AS {name}_percentile"""
+
+
+ENTITY_PEER_RANKING_SQL = _with(*_KPI) + f""",
+placed AS (SELECT k.*, e.country FROM kpis k LEFT JOIN entities e ON k.entity = e.entity)
+SELECT entity, month, country, rev_yoy, {_peer_sql("rev_yoy", "growth")}, ebitda_margin,
+    {_peer_sql("ebitda_margin", "margin")}
+FROM placed k"""
+
+
+# The page of each entity and month, from the CTEs unit_pnl, pnl and kpis.
+REPORT_PAGES = f""",
+unit_lists AS (
+    SELECT entity, date, list({{'business_unit': business_unit, 'revenue': {_MONEY.format(c="revenue")},
+        'ebitda': {_MONEY.format(c="ebitda")}, 'ebitda_margin': {_PCT.format(c="ebitda_margin")},
+        'share': {_PCT.format(c="share")}}} ORDER BY revenue DESC, business_unit) AS units
+    FROM (SELECT *, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY entity, date) AS DOUBLE), 0)
+              AS share FROM unit_pnl)
+    GROUP BY entity, date
+),
+steps AS (
+    SELECT entity, date, unnest([1, 2, 3, 4, 5]) AS step,
+        unnest(['Revenue', 'COGS', 'Gross Profit', 'OpEx', 'EBITDA']) AS label,
+        unnest(['absolute', 'relative', 'total', 'relative', 'total']) AS measure,
+        unnest([revenue, -cogs, gross_profit, -opex, ebitda]) AS amount,
+        unnest([0, revenue, 0, gross_profit, 0]) AS start_value,
+        unnest([revenue, gross_profit, gross_profit, ebitda, ebitda]) AS end_value
+    FROM pnl
+),
+waterfalls AS (
+    SELECT entity, date, list({{'label': label, 'measure': measure, 'amount': amount, 'start_value': start_value,
+        'end_value': end_value}} ORDER BY step) AS waterfall
+    FROM steps GROUP BY entity, date
+)
+SELECT k.entity, k.month, e.company_name, strftime(k.month, '%B %Y') AS period,
+    {_MONEY.format(c="k.revenue")} AS revenue, {_MONEY.format(c="k.ebitda")} AS ebitda,
+    {_PCT.format(c="k.ebitda_margin")} AS ebitda_margin, {_PCT.format(c="k.gross_margin")} AS gross_margin,
+    {_SPCT.format(c="k.rev_mom")} AS mom, {_SPCT.format(c="k.rev_yoy")} AS yoy,
+    {_SPCT.format(c="k.rev_vs_budget")} AS vs_budget,
+    CASE WHEN k.rev_mom >= 0 THEN 'pos' ELSE 'neg' END AS mom_class,
+    CASE WHEN k.rev_vs_budget >= 0 THEN 'pos' ELSE 'neg' END AS budget_class,
+    coalesce(u.units, []) AS units, w.waterfall
+FROM kpis k LEFT JOIN entities e ON k.entity = e.entity
+LEFT JOIN unit_lists u ON u.entity = k.entity AND u.date = k.month
+JOIN waterfalls w ON w.entity = k.entity AND w.date = k.month"""
+
+LEDGER_REPORT_PAGES_SQL = _with(*_KPI, UNIT_CTE) + REPORT_PAGES + f"""
+WHERE k.month = DATE '{jobs.PAGE_MONTH}'"""

@@ -97,3 +97,11 @@ def workbook_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months restated between consecutive valid workbook versions of each entity."""
     return wb_reports.workbook_version_diff(cells(spark, data_dir), manifest(spark, data_dir),
                                             ledger_jobs.roles(spark, data_dir))
+
+
+def workbook_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report page of every entity for the latest month of its current workbook."""
+    return bundle.refresh_workbook_pages(
+        spark, cells(spark, data_dir), manifest(spark, data_dir), ledger_jobs.roles(spark, data_dir),
+        read_table(spark, data_dir, "entities"), job_dir(spark, "workbook_report_pages"),
+    )

@@ -243,3 +243,12 @@ SELECT a.entity, a.workbook_id, p.prev_workbook_id, a.date,
 FROM wb_pnl a JOIN pairs p ON a.workbook_id = p.workbook_id
 JOIN wb_pnl b ON b.workbook_id = p.prev_workbook_id AND b.date = a.date
 WHERE a.revenue <> b.revenue OR a.ebitda <> b.ebitda"""
+
+# The units and company figures of the current workbooks, under the names that the page query reads.
+WORKBOOK_REPORT_PAGES_SQL = _with(
+    ISSUES_CTE, GRID_CTE, BUDGET_LOAD_CTE, WB_KPI_CTE, LATEST_CTE,
+    "tagged AS (SELECT * FROM wb_tagged WHERE workbook_id IN (SELECT workbook_id FROM latest))",
+    "kpis AS (SELECT * FROM wb_kpis WHERE workbook_id IN (SELECT workbook_id FROM latest))",
+    ledger_sql.PNL_CTE, ledger_sql.UNIT_CTE,
+) + ledger_sql.REPORT_PAGES + """
+QUALIFY k.month = max(k.month) OVER (PARTITION BY k.entity)"""

@@ -28,6 +28,7 @@ from xml.etree import ElementTree as ET
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.sources.tables import SHEET_CELLS
@@ -300,3 +301,40 @@ def scan_workbooks(spark: SparkSession, folder: str, out_path: str,
     decode_folder(planning, folder, sheets).write.mode("errorifexists").parquet(out_path)
     decoded = spark.read.schema(DECODED).parquet(out_path)
     return cells_in(decoded), rejects_in(decoded)
+
+
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, size) of all files right in ``folder``, those of zero bytes too, on any storage Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    rows = [(status.getPath().getName(), status.getLen()) for status in found if status.isFile()]
+    return spark.createDataFrame(rows, "file_name string, size long")
+
+
+def intake_workbooks(spark: SparkSession, folder: str, out_dir: str, sheets: Sequence[str] = DEFAULT_SHEETS) -> DataFrame:
+    """Load every readable workbook of an upload folder and account for each file in it.
+
+    Returns one row per file: file_name, workbook_id, status (read or rejected),
+    reason and n_cells. A file whose name is not ``<workbook_id>.xlsx`` is rejected
+    as ``bad_name`` whatever it holds; a well-named one that can't be opened as a
+    workbook, or is empty, as ``unreadable``. A bad file never stops the others.
+    The tables ``cells`` and ``rejects`` are written under ``out_dir``, which must
+    not hold them yet.
+    """
+    out = out_dir.rstrip("/")
+    cells, _ = scan_workbooks(spark, folder, f"{out}/decoded", sheets)
+    decoded = spark.read.schema(DECODED).parquet(f"{out}/decoded")
+    per_file = decoded.groupBy(F.substring_index("path", "/", -1).alias("_name")).agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("_cells"), F.count("reject_reason").alias("_rejected"))
+    book = F.when(F.col("file_name").rlike(_WORKBOOK_ID.pattern.replace(r"\Z", r"\z")),
+                  F.regexp_extract("file_name", "^([0-9]+)", 1)).cast("long")
+    files = listed_files(spark, folder).withColumn("workbook_id", book).join(
+        per_file, F.col("file_name") == F.col("_name"), "left")
+    reason = F.when(F.col("workbook_id").isNull(), "bad_name").when(
+        (F.col("size") == 0) | (F.col("_rejected") > 0), "unreadable")
+    files = files.withColumn("reason", reason).select(
+        "file_name", "workbook_id", F.when(F.col("reason").isNull(), "read").otherwise("rejected").alias("status"), "reason",
+        F.when(F.col("reason").isNull(), F.coalesce("_cells", F.lit(0))).otherwise(0).cast("long").alias("n_cells"))
+    cells.write.parquet(f"{out}/cells")
+    files.where("status = 'rejected'").select("file_name", "reason").write.parquet(f"{out}/rejects")
+    return files

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ledger_entries", "budget_lines", "sheet_cells", "workbook_files", "entities", "account_roles")
+TABLES = ("ledger_entries", "budget_lines", "sheet_cells", "workbook_files", "entities", "account_roles",
+          "orders", "customer", "nation", "region", "lineitem")
 
 
 def data_dir(name: str) -> str:
@@ -38,6 +39,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -3,7 +3,7 @@
 import os
 import zipfile
 
-from ledgerloom.sources.xlsx import column_index, decode_workbook, plain_number, scan_workbooks
+from ledgerloom.sources.xlsx import column_index, decode_workbook, intake_workbooks, plain_number, scan_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -129,3 +129,22 @@ def test_unreadable_and_misnamed_files_are_listed_and_the_others_load(spark, scr
 def test_numbers_in_shortest_decimal_form():
     given = ["1E3", "0.10000000000000001", "12.50", "-7", "1e-7", "2024-01-31", None, "1e999"]
     assert [plain_number(x) for x in given] == ["1000", "0.1", "12.5", "-7", "0.0000001", "2024-01-31", None, "1e999"]
+
+
+def test_intake_accounts_for_every_file(spark, scratch_dir):
+    good = _book({"P&L": '<row r="1"><c r="A1"><v>1</v></c><c r="B1"><v>2</v></c></row>'}, [])
+    # Damaged and misnamed files made up for this test.
+    files = {"1.xlsx": good, "2.xlsx": good[: len(good) // 2], "3.xlsx": b"", "copy of 4.xlsx": good, "5.xlsx": _book({"Notes": ""}, []),
+             "readme.txt": b"", "\u00e4 %20.xlsx": good}
+    uploads, out = os.path.join(scratch_dir, "uploads"), os.path.join(scratch_dir, "out")
+    os.makedirs(uploads)
+    for name, content in files.items():
+        with open(os.path.join(uploads, name), "wb") as f:
+            f.write(content)
+    rows = {tuple(row) for row in intake_workbooks(spark, uploads, out).collect()}
+    assert rows == {
+        ("1.xlsx", 1, "read", None, 2), ("2.xlsx", 2, "rejected", "unreadable", 0), ("3.xlsx", 3, "rejected", "unreadable", 0),
+        ("copy of 4.xlsx", None, "rejected", "bad_name", 0), ("5.xlsx", 5, "read", None, 0),
+        ("readme.txt", None, "rejected", "bad_name", 0), ("\u00e4 %20.xlsx", None, "rejected", "bad_name", 0)}
+    assert spark.read.parquet(os.path.join(out, "cells")).count() == 2
+    assert spark.read.parquet(os.path.join(out, "rejects")).count() == 5
