@@ -12,7 +12,9 @@ together and cut anew, the last stretch at powers of two, which need no padding.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from ledgerloom.llm.words import span_hashes, text_slices, word_bounds
 
 SEQUENCE_TOKENS = 4096
 MAX_OPEN = 1024
-KNOWN_WORDS = 500_000
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+KNOWN_WORDS = 2_000_000
+KNOWN_PIECES = 300_000
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 
@@ -33,9 +36,9 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
 class WordTokenizer:
     """Token ids of words, for a tokenizer whose tokens never span white space.
 
-    Each distinct word is encoded once and remembered. Plain Latin words skip
-    the normaliser and splitter, which leave them as they are but for case, and
-    go to the merge model at once.
+    Each distinct word is encoded once and remembered. Plain Latin words and the
+    ASCII signs after them skip the normaliser and splitter, which leave them as
+    they are but for case, and go to the merge model at once.
     """
 
     def __init__(self, definition: str):
@@ -47,15 +50,17 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.begins, self.counts = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
+        """Start anew. Known words are hashes in order, each with where its ids are and how many."""
+        self.words = np.zeros(0, np.uint64)
+        self.begins = self.counts = np.zeros(0, np.int64)
         self.flat, self.used = np.zeros(4096, np.uint32), 0
+        self.pieces: dict[str, list[int]] = {}
 
     def _plain(self, piece: str) -> list[int]:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(piece.translate(self.byte_chars))]
+            given = piece if piece.isascii() else piece.translate(self.byte_chars)
+            ids = self.pieces[piece] = [token.id for token in self.tokenizer.model.tokenize(given)]
         return ids
 
     def _ids(self, word: str) -> list[int]:
@@ -64,37 +69,50 @@ class WordTokenizer:
             return ids + self._plain(plain[2]) if plain[2] else ids
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, places: np.ndarray, keys: np.ndarray, words: list[str]) -> None:
+        """Add words whose hashes are in order and belong at ``places`` among the known ones."""
+        if len(self.pieces) > KNOWN_PIECES:
+            self.pieces = {}
         found = [self._ids(word) for word in words]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for one in found for i in one), np.uint32, int(counts.sum()))
-        at, size = len(self.rows), self.used + len(ids)
-        if at + len(keys) > len(self.begins):
-            self.begins, self.counts = (np.resize(x, 2 * (at + len(keys))) for x in (self.begins, self.counts))
+        size = self.used + int(counts.sum())
         if size > len(self.flat):
-            self.flat = np.resize(self.flat, 2 * size)
-        self.counts[at : at + len(keys)] = counts
-        self.begins[at : at + len(keys)] = self.used + np.cumsum(counts) - counts
-        self.flat[self.used : size] = ids
+            self.flat = np.append(self.flat, np.zeros(size, np.uint32))
+        self.flat[self.used : size] = np.fromiter((i for one in found for i in one), np.uint32, size - self.used)
+        self.words = np.insert(self.words, places, keys)
+        self.begins = np.insert(self.begins, places, self.used + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, places, counts)
         self.used = size
-        self.rows.update(zip(keys, range(at, at + len(keys)), strict=True))
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in order, and where each word's ids start (one more at the end)."""
-        if len(self.rows) > KNOWN_WORDS:
+        if len(self.words) > KNOWN_WORDS:
             self.forget()
         keys, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.rows]
-        if new:
+        places = np.searchsorted(self.words, keys)
+        new = np.flatnonzero(np.append(self.words, np.uint64(0))[places] != keys)
+        new = np.union1d(new, np.flatnonzero(places == len(self.words)))
+        if len(new):
             text = data.tobytes()
-            self._learn([keys[k] for k in new],
-                        [text[starts[i] : ends[i]].decode("utf-8", "replace") for i in first[new].tolist()])
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))[which]
+            at = first[new]
+            self._learn(places[new], keys[new], [text[a:b].decode("utf-8", "replace")
+                                                 for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            places = np.searchsorted(self.words, keys)
+        rows = places[which]
         counts = self.counts[rows]
         offsets = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat(self.begins[rows] - offsets[:-1], counts) + np.arange(offsets[-1])
-        return self.flat[places], offsets
+        return self.flat[np.repeat(self.begins[rows] - offsets[:-1], counts) + np.arange(offsets[-1])], offsets
+
+
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words it learned in earlier tasks.
+
+    Functions sent to executors come with fresh module variables in every task; only loaded modules outlast it.
+    """
+    kept = sys.modules.setdefault("word_tokenizer_of_worker", ModuleType("word_tokenizer_of_worker"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.tokenizer = definition, WordTokenizer(definition)
+    return kept.tokenizer
 
 
 class OpenSequences:
@@ -178,7 +196,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
                         ("sequence_length", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition)
+        words = worker_tokenizer(definition)
         open_ = OpenSequences(capacity, TaskContext.get().partitionId() << 36)
 
         def emit() -> pa.RecordBatch:
