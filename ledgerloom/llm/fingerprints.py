@@ -18,6 +18,7 @@ HASH_BITS = 40
 DIGITS = HASH_BITS // 4
 GROUP_DOCUMENTS = 1_000
 MAX_GROUPS = 65_536
+MAX_QUANTILES = 1_024
 
 
 def sketch(text: Column) -> Column:
@@ -59,18 +60,31 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x), DIGITS, "0")), "")
 
 
+def id_group(docs: DataFrame, id_col: str = "doc_id") -> Column:
+    """A number that rises with the id and splits the documents into groups of bounded size; null ids have -1.
+
+    Groups lie between quantiles of the ids, so that a few far ones don't leave
+    the others in one group, and are equal slices between neighbouring quantiles.
+    """
+    groups = max(1, min(MAX_GROUPS, docs.count() // GROUP_DOCUMENTS))
+    parts = min(groups, MAX_QUANTILES)
+    limits = docs.agg(F.percentile_approx(id_col, [k / parts for k in range(parts + 1)], 10 * MAX_QUANTILES)).first()[0]
+    limits = F.array(*(F.lit(limit).cast("long") for limit in sorted(set(limits or [0]))))
+    part = F.greatest(F.size(F.filter(limits, lambda limit: limit <= F.col(id_col))), F.lit(1))
+    low, high = F.get(limits, part - 1), F.coalesce(F.get(limits, part), F.get(limits, part - 1) + 1)
+    slices = -(-groups // parts)
+    place = F.least(F.greatest(F.floor((F.col(id_col) - low) / (high - low) * slices), F.lit(0)), F.lit(slices - 1))
+    return F.coalesce(part * slices + place, F.lit(-1)).cast("long")
+
+
 def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
     """Add ``next_<column>`` of the document that follows in descending id order; the first follows the last.
 
-    Documents are grouped by id range, and the first document of each group is
-    also sent, as a guest, to the end of the group before it, so no task sees
-    more than its group. Null ids come last.
+    Documents are grouped by id, and the first document of each group is also
+    sent, as a guest, to the end of the group before it, so no task sees more than
+    its group. Null ids come last.
     """
-    stats = docs.agg(F.min(id_col), F.max(id_col), F.count("*")).first()
-    low, high, rows = stats[0] or 0, stats[1] or 0, stats[2]
-    groups = max(1, min(MAX_GROUPS, rows // GROUP_DOCUMENTS))
-    width = (high - low) // groups + 1
-    group = F.coalesce(F.floor((F.col(id_col) - low) / width), F.lit(-1)).cast("long")
+    group = id_group(docs, id_col)
     # At most MAX_GROUPS + 1 rows: the largest id of each group and the group that needs it.
     order = Window.orderBy("group")
     firsts = docs.groupBy(group.alias("group")).agg(F.max(id_col).alias("first_id"))

@@ -184,6 +184,7 @@ class LineIndex:
         A repeated line stays only in the largest document id that holds it
         (null ids count, but come below all others). Null text is one empty line
         and comes back as an empty text. Rows that repeat an id are treated alike.
+        Columns of ``docs`` named n_lines and n_dropped are replaced.
         """
         spark, min_chars = docs.sparkSession, self.min_chars
         # 2**SHARD_BITS filters of 2**BUCKET_BITS buckets: 8 MB at most.
@@ -208,8 +209,10 @@ class LineIndex:
         hits = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(passing, "of long, key long")
         drops = (hits.join(self.repeated, "key").where(~F.col("of").eqNullSafe(F.col("last_doc")))
                  .groupBy("of").agg(F.collect_set("key").alias("drop_keys"), F.lit(1).alias("found")))
-        names = docs.columns
-        joined = docs.join(drops, F.col(id_col).cast("long").eqNullSafe(F.col("of")), "left")
+        # Columns travel under numbered names, so that no name of the input clashes.
+        names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        numbered = docs.select(*(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(names)))
+        joined = numbered.join(drops, F.col(f"_{names.index(id_col)}").cast("long").eqNullSafe(F.col("of")), "left")
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -231,10 +234,10 @@ class LineIndex:
                     [*others, pa.array(kept, pa.binary()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
                     [*(f"_{k}" for k in range(len(names))), "_text", "n_lines", "n_dropped"])
 
-        # Columns travel under numbered names, so that no name of the input clashes.
-        others = [(k, c) for k, c in enumerate(names)]
-        sent = joined.select(*((F.lit(None).cast("string") if c == text_col else F.col(c)).alias(f"_{k}") for k, c in others),
-                             F.col(text_col).cast("binary").alias("_text"), F.col("drop_keys").alias("_keys"))
+        others = list(enumerate(names))
+        sent = joined.select(
+            *((F.lit(None).cast("string") if c == text_col else F.col(f"_{k}")).alias(f"_{k}") for k, c in others),
+            F.col(f"_{names.index(text_col)}").cast("binary").alias("_text"), F.col("drop_keys").alias("_keys"))
         types = {f.name: f.dataType.simpleString() for f in sent.schema}
         schema = ", ".join([*(f"_{k} {types[f'_{k}']}" for k, _ in others), "_text binary, n_lines long, n_dropped long"])
         return sent.mapInArrow(cut, schema).select(

@@ -150,8 +150,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, max_text
         chance = F.when(F.col("label") == label, F.lit(min(1.0, sample_rows / 2 / count))).otherwise(chance)
     chosen = known.where(F.pmod(F.xxhash64(F.lit("sample"), "of"), F.lit(1_000_000)) < chance * 1_000_000)
     text = F.col(text_col).cast("binary")
-    sample = (docs.where(F.length(text) <= max_text_bytes).join(F.broadcast(chosen), F.col(id_col) == F.col("of"))
-              .select(text.alias("text"), "label").toPandas())
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).where(F.length("text") <= max_text_bytes)
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("of")).select("text", "label").toPandas()
     return fit(sample["text"].tolist(), sample["label"].to_numpy(), counts.get(1, 0) / sum(counts.values()))
 
 
