@@ -26,7 +26,6 @@ def _decimal_literal(x) -> F.Column:
 
 def budget_from_trailing(
     balances: DataFrame,
-    pnl: DataFrame,
     roles: AccountRoles,
     n: int = 12,
     revenue_factor=Decimal("1.05"),
@@ -39,14 +38,10 @@ def budget_from_trailing(
     ``other_factor``, in exact decimal arithmetic, then rounded half-even to a
     whole number.
     """
-    window_months = (
-        pnl.select("entity", "date")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("entity").orderBy(F.col("date").desc())))
-        .where(F.col("_rank") <= n)
-        .select("entity", "date")
-    )
+    latest_first = Window.partitionBy("entity").orderBy(F.col("date").desc())
     trailing = (
-        balances.join(window_months, ["entity", "date"], "left_semi")
+        balances.withColumn("_rank", F.dense_rank().over(latest_first))
+        .where(F.col("_rank") <= n)
         .groupBy(*BUDGET_KEYS)
         .agg(F.sum("value").cast(SUM_TYPE).alias("trailing_sum"))
     )

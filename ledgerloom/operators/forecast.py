@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.periods import gap_filled_pnl
+from ledgerloom.operators.periods import each_month, gap_filled_pnl
 
 
 def month_number(date) -> F.Column:
@@ -154,13 +154,8 @@ def unit_revenue_forecast(unit_pnl: DataFrame, horizon: int = 12) -> DataFrame:
         raise ValueError("horizon must be at least 1")
     keys = ["entity", "business_unit"]
     series = unit_pnl.select(*keys, "date", F.col("revenue").alias("y"))
-    bounds = series.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    months = bounds.select(
-        *keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("date")
-    )
-    history = months.join(series, [*keys, "date"], "left").withColumn(
-        "y", F.coalesce(F.col("y"), F.lit(0).cast("decimal(38,4)"))
-    )
+    zero = F.lit(0).cast("decimal(38,4)")
+    history = each_month(series, keys).select(*keys, "date", F.when(F.col("missing"), zero).otherwise(F.col("y")).alias("y"))
     trend, season = fit_trend_season(history, keys)
     future = trend.select(
         *keys, "intercept", "slope", "n_months", "last_date",

@@ -6,11 +6,13 @@ work is proportional to entities x months, not to ledger rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formatting import growth
-from ledgerloom.functions.months import label_long, label_short, label_slash, label_slash_year
+from ledgerloom.functions.months import label_long, label_short, label_slash, label_slash_year, months_between_dates
 
 SUM_TYPE = "decimal(38,4)"
 
@@ -43,8 +45,19 @@ def period_step(pnl: DataFrame) -> DataFrame:
     )
 
 
-def _bounds(pnl: DataFrame) -> DataFrame:
-    return pnl.groupBy("entity").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+def each_month(rows: DataFrame, keys: Sequence[str] = ("entity",), n: int | None = None) -> DataFrame:
+    """``rows`` (one per key and month) and a stand-in for every missing month up to the last one, marked ``missing``.
+
+    Months start with the key's first one or, with ``n``, are the ``n`` last ones.
+    A row also stands in for the gap before it, so the rows are read once and never joined.
+    """
+    whole = Window.partitionBy(*keys)
+    first = F.min("date").over(whole) if n is None else F.add_months(F.max("date").over(whole), 1 - n)
+    after_previous = F.add_months(F.lag("date").over(whole.orderBy("date")), 1)
+    spans = rows.select("*", first.alias("_first"), F.greatest(first, after_previous).alias("_from")).where("date >= _first")
+    months = F.explode(F.sequence("_from", "date", F.expr("INTERVAL 1 MONTH"))).alias("_month")
+    return spans.select("*", months).withColumn("missing", F.col("_month") < F.col("date")).withColumn(
+        "date", F.col("_month")).drop("_month", "_from")
 
 
 def month_calendar(pnl: DataFrame, n: int | None = None) -> DataFrame:
@@ -53,21 +66,13 @@ def month_calendar(pnl: DataFrame, n: int | None = None) -> DataFrame:
     With ``n``, the ``n`` months ending there; without, every month from the
     entity's first reported month. ``present`` marks months with a P&L row.
     """
-    bounds = _bounds(pnl)
-    if n is not None:
-        if n < 1:
-            raise ValueError("n must be at least 1")
-        bounds = bounds.withColumn("_first", F.add_months(F.col("_last"), 1 - n))
-    months = bounds.select(
-        "entity",
-        F.posexplode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("_pos", "date"),
-    )
-    present = pnl.select("entity", "date", F.lit(True).alias("present"))
-    return months.join(present, ["entity", "date"], "left").select(
+    if n is not None and n < 1:
+        raise ValueError("n must be at least 1")
+    return each_month(pnl.select("entity", "date"), n=n).select(
         "entity",
         "date",
-        (F.col("_pos") + 1).cast("int").alias("seq"),
-        F.coalesce(F.col("present"), F.lit(False)).alias("present"),
+        (months_between_dates(F.col("date"), F.col("_first")) + 1).cast("int").alias("seq"),
+        (~F.col("missing")).alias("present"),
     )
 
 
@@ -76,19 +81,15 @@ def gap_filled_pnl(pnl: DataFrame) -> DataFrame:
 
     Missing months get zero amounts, NULL margins and ``filled`` true.
     """
-    bounds = _bounds(pnl)
-    months = bounds.select(
-        "entity", F.explode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("date")
-    )
-    joined = months.join(pnl.withColumn("_present", F.lit(True)), ["entity", "date"], "left")
+    there = lambda name: F.when(~F.col("missing"), F.col(name))
     zero = F.lit(0).cast(SUM_TYPE)
-    return joined.select(
+    return each_month(pnl).select(
         "entity",
         "date",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in _AMOUNTS],
-        "gross_margin",
-        "ebitda_margin",
-        F.col("_present").isNull().alias("filled"),
+        *[F.coalesce(there(c), zero).alias(c) for c in _AMOUNTS],
+        there("gross_margin").alias("gross_margin"),
+        there("ebitda_margin").alias("ebitda_margin"),
+        F.col("missing").alias("filled"),
     )
 
 

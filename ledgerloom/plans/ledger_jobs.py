@@ -33,6 +33,7 @@ from ledgerloom.sources.ledger import (
     budget_current as _budget_current,
     ledger_current_state as _ledger_current_state,
 )
+from ledgerloom.sources.store import materialize
 from ledgerloom.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -76,6 +77,11 @@ def balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.monthly_account_balances(actuals(spark, data_dir))
 
 
+def reduced_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances written to the shared folder, for reports that use them in several places: the ledger is read once."""
+    return materialize(balances(spark, data_dir))
+
+
 def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.unit_pnl_history(actuals(spark, data_dir), roles(spark, data_dir))
 
@@ -163,12 +169,12 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_month_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals rows of each entity's latest month."""
-    return act.latest_month_ledger(actuals(spark, data_dir))
+    return act.latest_month_ledger(materialize(actuals(spark, data_dir)))
 
 
 def trailing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals rows of each entity's 12 latest months."""
-    return act.trailing_periods(actuals(spark, data_dir), 12)
+    return act.trailing_periods(materialize(actuals(spark, data_dir)), 12)
 
 
 def account_role_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +251,7 @@ def unit_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit year-to-date revenue against the unit's prorated budget."""
     r = roles(spark, data_dir)
-    # Company and unit P&L both from one reduced table: one ledger shuffle.
-    b = balances(spark, data_dir)
+    b = reduced_once(spark, data_dir)  # company and unit P&L both come from it
     return kpis.unit_budget_variance(
         pl.unit_pnl_history(b, r), pl.pnl_by_month(b, r), current_budget(spark, data_dir), r
     )
@@ -291,9 +296,7 @@ def calendar_aligned_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_from_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft budget from the last twelve reported months."""
-    b = balances(spark, data_dir)
-    r = roles(spark, data_dir)
-    return bud.budget_from_trailing(b, pl.pnl_by_month(b, r), r)
+    return bud.budget_from_trailing(balances(spark, data_dir), roles(spark, data_dir))
 
 
 def budget_trailing_vs_submitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,17 +379,18 @@ def margin_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend x seasonal fit per entity and account, with residuals per month."""
-    return forecast.seasonal_trend_fit(balances(spark, data_dir))
+    return forecast.seasonal_trend_fit(reduced_once(spark, data_dir))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Revenue forecast for the next twelve months per entity."""
-    return forecast.revenue_forecast(monthly_pnl(spark, data_dir), horizon)
+    return forecast.revenue_forecast(pl.pnl_by_month(reduced_once(spark, data_dir), roles(spark, data_dir)), horizon)
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each current posting is for its entity and unit."""
-    return anomaly.posting_anomaly_scores(_ledger_current_state(ledger(spark, data_dir)))
+    columns = ["entry_id", "entity", "business_unit", "account", "posting_date", "amount", "loaded_at"]
+    return anomaly.posting_anomaly_scores(materialize(_ledger_current_state(ledger(spark, data_dir), columns)))
 
 
 
@@ -401,14 +405,14 @@ def opex_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_vs_actual_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date actuals of every role account against its prorated budget."""
-    b = balances(spark, data_dir)
+    b = reduced_once(spark, data_dir)
     r = roles(spark, data_dir)
     return breakdown.budget_vs_actual_by_account(b, pl.pnl_by_month(b, r), current_budget(spark, data_dir), r)
 
 
 def unit_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Revenue forecast for the next twelve months per business unit."""
-    return forecast.unit_revenue_forecast(unit_history(spark, data_dir), horizon)
+    return forecast.unit_revenue_forecast(pl.unit_pnl_history(reduced_once(spark, data_dir), roles(spark, data_dir)), horizon)
 
 
 # --- pages and group views ---------------------------------------------------

@@ -61,7 +61,7 @@ def test_budget_draft_with_other_window_and_factors(spark):
     r = ledger_jobs.roles(spark, ODD)
     balances = act.monthly_account_balances(ledger_jobs.actuals(spark, ODD))
     pnl = pl.pnl_by_month(balances, r)
-    got = bud.budget_from_trailing(balances, pnl, r, n=3, revenue_factor=Decimal("1.1"), other_factor="0.9")
+    got = bud.budget_from_trailing(balances, r, n=3, revenue_factor=Decimal("1.1"), other_factor="0.9")
     sql = (ledger_sql.BUDGET_FROM_TRAILING_SQL.replace("ORDER BY date DESC) <= 12", "ORDER BY date DESC) <= 3")
            .replace("THEN 1.05 ELSE 0.98", "THEN 1.1 ELSE 0.9"))
     cols, rows = duck_rows(ODD, sql)

@@ -6,11 +6,12 @@ import pytest
 
 from frames import data_dir
 from ledgerloom.plans import ledger_jobs, workbook_jobs
+from ledgerloom.sources.store import materialize
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow", "MapInPandas",
                 "AggregateInPandas", "WindowInPandas")
 # Refresh jobs execute eagerly and return a read of their written table.
-EAGER = {"report_bundle", "ledger_report_bundle"}
+EAGER = {"report_bundle", "ledger_report_bundle", "workbook_report_pages"}
 # A top-k report ranks at most k rows after a distributed ordered limit.
 BOUNDED_SINGLE_PARTITION = {"entity_revenue_topk"}
 
@@ -40,3 +41,24 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert ledger_scans and all("memo" not in line for line in ledger_scans)
     cells = workbook_jobs.workbook_validation(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(sheet,P&L)" in cells
+
+
+# Reports that use the current ledger in several places write a reduced table first and read that.
+ONE_LEDGER_SCAN = ["unit_budget_variance", "budget_from_trailing", "budget_vs_actual_by_account", "gap_filled_pnl",
+                   "calendar_aligned_growth", "month_calendar", "revenue_forecast", "unit_revenue_forecast",
+                   "seasonal_trend_fit", "latest_month_ledger", "trailing_periods", "posting_anomaly_scores",
+                   "ledger_report_pages", "ebitda_change_drivers", "group_consolidated_pnl", "entity_peer_ranking"]
+
+
+@pytest.mark.parametrize("name", ONE_LEDGER_SCAN)
+def test_ledger_is_scanned_once(spark, monkeypatch, name):
+    scans = []
+
+    def counted(df):
+        scans.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(ledger_jobs, "materialize", counted)
+    scans.append(getattr(ledger_jobs, name)(spark, data_dir("sf0.001")))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in scans]
+    assert sum(line.count("memo#") for plan in plans for line in plan.split("\n") if "Relation" in line) == 1
