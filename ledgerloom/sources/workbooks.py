@@ -19,7 +19,7 @@ A workbook whose headers cannot be read is quarantined by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import coerce_amount, is_plain_number, parse_amount
@@ -63,45 +63,35 @@ def workbook_validation(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     full-year budget that is not a plain number. A workbook with no row here
     is valid. This is the quarantine table: loaders skip what it lists.
     """
-    headers = _header_cells(cells)
-    bad_label = headers.where(F.col("date").isNull()).withColumn("reason", F.lit("bad_label"))
-    first_use = Window.partitionBy("workbook_id", "date").orderBy("col_idx")
-    repeated = (
-        headers.where(F.col("date").isNotNull())
-        .withColumn("_n", F.row_number().over(first_use))
-        .where(F.col("_n") > 1)
-        .withColumn("reason", F.lit("repeated_month"))
+    is_pnl = (F.col("sheet") == PNL_SHEET) & (F.col("row_idx") >= HEADER_ROW) & (F.col("col_idx") >= FIRST_MONTH_COL)
+    is_budget = (F.col("sheet") == BUDGET_SHEET) & (F.col("row_idx") >= BUDGET_HEADER_ROW)
+    header_row = F.when(F.col("sheet") == PNL_SHEET, HEADER_ROW).otherwise(BUDGET_HEADER_ROW)
+    not_a_number = (F.col("sheet") == BUDGET_SHEET) & F.col("text").isNotNull() & ~is_plain_number(F.col("text"))
+    below, cell = F.col("row_idx") > header_row, F.struct("row_idx", "text")
+    # One row per column of a sheet says all there is to check, so the cells are read once.
+    columns = cells.where(is_pnl | is_budget).groupBy("workbook_id", "sheet", "col_idx").agg(
+        F.max(F.when(F.col("row_idx") == header_row, cell)).alias("_header"),
+        F.min(F.when(below & (F.col("sheet") == PNL_SHEET), cell)).alias("_first"),
+        F.collect_list(F.when(below & not_a_number, cell)).alias("_texts"),
     )
-    body = cells.where(
-        (F.col("sheet") == PNL_SHEET) & (F.col("row_idx") > HEADER_ROW) & (F.col("col_idx") >= FIRST_MONTH_COL)
+    month = F.when(F.col("sheet") == PNL_SHEET, parse_month_label(F.col("_header.text")))
+    columns = columns.withColumn("_month", month)
+    use = F.row_number().over(Window.partitionBy("workbook_id", "sheet", "_month").orderBy("col_idx"))
+
+    def found(reason: str, at: Column) -> Column:
+        return F.struct(at["row_idx"].alias("row_idx"), at["text"].alias("text"), F.lit(reason).alias("reason"))
+
+    header = F.col("_header")
+    pnl_issue = (
+        F.when(header.isNull(), F.when(F.col("_first").isNotNull(), F.array(found("unnamed_column", F.col("_first")))))
+        .when(F.col("_month").isNull(), F.array(found("bad_label", header)))
+        .when(F.col("_use") > 1, F.array(found("repeated_month", header)))
     )
-    # First value row of each column (a map-side partial min, so body cells
-    # are not shuffled), kept for columns without a header, then the text of
-    # those few cells fetched back.
-    first_rows = (
-        body.groupBy("workbook_id", "col_idx")
-        .agg(F.min("row_idx").alias("row_idx"))
-        .join(headers.select("workbook_id", "col_idx"), ["workbook_id", "col_idx"], "left_anti")
-    )
-    unnamed = body.join(first_rows, ["workbook_id", "col_idx", "row_idx"], "left_semi").withColumn(
-        "reason", F.lit("unnamed_column")
-    )
-    budget = cells.where(F.col("sheet") == BUDGET_SHEET)
-    amount_cols = budget.where(
-        (F.col("row_idx") == BUDGET_HEADER_ROW) & (F.col("text") == BUDGET_AMOUNT_HEADER)
-    ).select("workbook_id", "col_idx")
-    not_numeric = (
-        budget.where(F.col("row_idx") > BUDGET_HEADER_ROW)
-        .join(amount_cols, ["workbook_id", "col_idx"], "left_semi")
-        .where(F.col("text").isNotNull() & ~is_plain_number(F.col("text")))
-        .withColumn("reason", F.lit("budget_not_numeric"))
-    )
-    cols = ["workbook_id", "row_idx", "col_idx", "reason", "text"]
-    pnl_issues = (
-        bad_label.select(*cols).unionByName(repeated.select(*cols)).unionByName(unnamed.select(*cols))
-        .withColumn("sheet", F.lit(PNL_SHEET))
-    )
-    issues = pnl_issues.unionByName(not_numeric.select(*cols).withColumn("sheet", F.lit(BUDGET_SHEET)))
+    budget_issues = F.when(header["text"] == BUDGET_AMOUNT_HEADER,
+                           F.transform("_texts", lambda at: found("budget_not_numeric", at)))
+    issues = columns.withColumn("_use", use).select(
+        "workbook_id", "sheet", "col_idx",
+        F.inline(F.when(F.col("sheet") == PNL_SHEET, pnl_issue).otherwise(budget_issues)))
     return issues.join(workbooks.select("workbook_id", "entity"), "workbook_id").select(
         "workbook_id", "entity", "sheet", "row_idx", "col_idx", "reason", "text"
     )

@@ -62,3 +62,8 @@ def test_ledger_is_scanned_once(spark, monkeypatch, name):
     scans.append(getattr(ledger_jobs, name)(spark, data_dir("sf0.001")))
     plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in scans]
     assert sum(line.count("memo#") for plan in plans for line in plan.split("\n") if "Relation" in line) == 1
+
+
+def test_validation_reads_the_cells_once(spark):
+    plan = workbook_jobs.workbook_validation(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("formula#" in line for line in plan.split("\n") if "Relation" in line) == 1
