@@ -14,6 +14,10 @@ text scores
 where the gain turns the backed-off value into that of the pair. So scoring is
 one lookup of each word and pair: tasks hold the most common ones, and a join
 with the tables finds the others.
+
+A word is known by its code: a common word by its place among the common ones,
+from 1, any other by a 64-bit hash. Most pairs are of common words, and small numbers take far
+less room on the way through shuffles and files.
 """
 
 from __future__ import annotations
@@ -26,10 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import written
+from ledgerloom.llm.tables import passing_table, written
 from ledgerloom.llm.words import TO_LOWER, span_hashes, text_slices, word_bounds
 
 HELD_WORDS = 2**19
+PLACE_BITS = 20
 HELD_PAIRS = 2**20
 DISCOUNTED_COUNTS = 5
 CHUNK_TOKENS = 4_000_000
@@ -65,7 +70,7 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class Held:
-    """What every task keeps: common words and pairs in order of their keys.
+    """What every task keeps: hashes of common words and keys of common pairs, each in order.
 
     ``values`` are what a word or pair adds to the score.
     """
@@ -96,14 +101,32 @@ class Model:
     least_pair: int
 
 
+def places(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``found`` are among the sorted ``keys``, and where those are."""
+    if not len(keys):
+        return np.zeros(len(found), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+    known = keys[at] == found
+    return known, at[known]
+
+
+def codes(found: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The codes of words given by their hashes."""
+    known, at = places(found, common)
+    out = found.copy()
+    out[known] = at + 1
+    return out
+
+
 def pair_keys(found: np.ndarray) -> np.ndarray:
-    """A key for each token with the one before it; ``_pair_key`` is the same for columns."""
-    return np.roll(found, 1) ^ ((found << np.uint64(1)) | (found >> np.uint64(63)))
+    """A key for each token's code with that of the one before it; ``_pair_key`` is the same for columns."""
+    before = np.roll(found, 1)
+    return found ^ ((before << np.uint64(PLACE_BITS)) | (before >> np.uint64(64 - PLACE_BITS)))
 
 
 def _pair_key(before: str, word: str) -> Column:
-    turned = F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63))
-    return F.col(before).bitwiseXOR(turned)
+    turned = F.shiftleft(before, PLACE_BITS).bitwiseOR(F.shiftrightunsigned(before, 64 - PLACE_BITS))
+    return F.col(word).bitwiseXOR(turned)
 
 
 def _counted(docs: DataFrame, text_col: str) -> DataFrame:
@@ -119,8 +142,9 @@ def _counted(docs: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def _counted_pairs(docs: DataFrame, text_col: str) -> DataFrame:
-    """(before, word, pair_times) of all pairs of neighbours; added up per task before they are shuffled."""
+def _counted_pairs(docs: DataFrame, text_col: str, common: np.ndarray) -> DataFrame:
+    """(before, word, pair_times) of all pairs of neighbours by their codes; added up per task before they are shuffled."""
+    context = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -129,16 +153,15 @@ def _counted_pairs(docs: DataFrame, text_col: str) -> DataFrame:
             # Every slice ends with an end, so a slice's first word follows the end before it.
             found = np.concatenate(held)
             held.clear()
+            # In order of their keys, pairs of common words stand by their first word, and like values compress well.
             _, at, times = np.unique(pair_keys(found), return_index=True, return_counts=True)
-            before = np.roll(found, 1)[at]
-            order = np.argsort(before)  # like values side by side compress well
             return pa.RecordBatch.from_arrays(
-                [pa.array(before[order].view(np.int64)), pa.array(found[at[order]].view(np.int64)), pa.array(times[order])],
+                [pa.array(np.roll(found, 1)[at].view(np.int64)), pa.array(found[at].view(np.int64)), pa.array(times)],
                 ["before", "word", "pair_times"])
 
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                held.append(tokens(data, offsets)[0])
+                held.append(codes(tokens(data, offsets)[0], context.value))
                 size += len(held[-1])
                 if size >= CHUNK_TOKENS:
                     yield emit()
@@ -190,14 +213,24 @@ def _sorted(table: DataFrame) -> list[np.ndarray]:
 def train(docs: DataFrame, text_col: str = "text") -> Model:
     """Learn from every row of ``docs``; null text counts as empty, which is one end token."""
     words = written(_counted(docs, text_col), "katz_word_counts")
-    pairs = written(_counted_pairs(docs, text_col), "katz_pair_counts")
-
-    word_counts, pair_counts = _histogram(words, "times"), _histogram(pairs, "pair_times")
+    word_counts = _histogram(words, "times")
+    least_word = _least_held(word_counts, HELD_WORDS)
+    (common,) = _sorted(words.where(F.col("times") >= least_word).select("word"))
+    numbers = docs.sparkSession.createDataFrame(
+        pa.table({"word": common.view(np.int64), "place": np.arange(1, len(common) + 1)}), "word long, place long")
+    words = words.join(F.broadcast(numbers), "word", "left").select(F.coalesce("place", "word").alias("word"), "times")
+    with passing_table(_counted_pairs(docs, text_col, common), "katz_pair_counts") as pairs:
+        return _fitted(words, pairs, word_counts, common, least_word)
+
+
+def _fitted(words: DataFrame, pairs: DataFrame, word_counts: dict[int, int], common: np.ndarray, least_word: int) -> Model:
+    """The model of the given counts of words and pairs."""
+    pair_counts = _histogram(pairs, "pair_times")
     total, distinct = sum(r * n for r, n in word_counts.items()), sum(word_counts.values())
     factors = discounts(word_counts)
     seen = sum(r * n * factors[min(r, DISCOUNTED_COUNTS + 1)] for r, n in word_counts.items()) / max(1, total)
     unseen = max(1 - seen, 1 / (total + 1))
-    least_word, least_pair = _least_held(word_counts, HELD_WORDS), _least_held(pair_counts, HELD_PAIRS)
+    least_pair = _least_held(pair_counts, HELD_PAIRS)
     pair_factors = discounts(pair_counts)
 
     share = _discounted("times", factors) * F.lit((1 - unseen) / seen / total if seen else 1.0)
@@ -216,23 +249,14 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     pairs = written(gains.select(
         _pair_key("before", "word").alias("key"), F.col("pair_times").alias("times"),
         (F.log10(_discounted("pair_times", pair_factors)) + F.col("scale") - F.col("backoff") - F.col("single"))
-        .cast("float").alias("gain")), "katz_pairs")
+        .cast("float").alias("gain")), "katz_pairs", compression="zstd")
 
     unseen = float(np.log10(unseen))
-    held = Held(*_sorted(words.where(F.col("times") >= least_word).select("word", "times", F.col("single") + F.col("backoff"))),
-                *_sorted(pairs.where(F.col("times") >= least_pair).select("key", "gain")), unseen)
+    _, *values = _sorted(words.where(F.col("times") >= least_word).select("word", "times", F.col("single") + F.col("backoff")))
+    held = Held(common, *values, *_sorted(pairs.where(F.col("times") >= least_pair).select("key", "gain")), unseen)
     return Model(words, pairs, total, distinct, unseen, held, least_word, least_pair)
 
 
-def places(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``found`` are among the sorted ``keys``, and where those are."""
-    if not len(keys):
-        return np.zeros(len(found), bool), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-    known = keys[at] == found
-    return known, at[known]
-
-
 def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: str = "text") -> DataFrame:
     """The model's log10 probability of each whole text: one row per input row.
 
@@ -251,6 +275,7 @@ def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: s
                 value, add_one = np.full(len(found), held.unseen), np.zeros(len(found))
                 value[common], add_one[common] = held.word_values[at], np.log10(held.times[at] + 1)
 
+                found[common] = at + 1
                 keys = pair_keys(found)
                 paired, at = places(keys, held.pairs)
                 value[paired] += held.pair_values[at]

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.store import job_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared store and read it back.
+def written(df: DataFrame, name: str, path: str | None = None, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared store (or to ``path``) and read it back.
 
     Later steps start from the files, so a lost executor costs only its own tasks.
     """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path = path or job_dir(df.sparkSession, name)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A large intermediate table that is written for the steps inside ``with`` and deleted after them."""
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    yield written(df, name, path, "zstd")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
