@@ -278,3 +278,39 @@ def entity_revenue_topk(kpis_at_month: DataFrame, entities: DataFrame, k: int =
     return ranked.join(names, "entity", "left").select(
         "rank", "entity", "company_name", "revenue", "ebitda_margin", "rev_yoy"
     )
+
+
+def full_year_outlook(pnl: DataFrame, annual: DataFrame) -> DataFrame:
+    """Where revenue and EBITDA of the whole year will land, as seen from every month, against the revenue budget.
+
+    The rest of the year is taken to grow on last year as the months so far did, so
+    a seasonal business is not judged by its weak or strong half. That needs all
+    twelve months of last year; without them the outlook is NULL. Later months
+    change nothing, and a December after eleven other months is its own outlook.
+    """
+    month_number = F.year("date") * 12 + F.month("date")
+    year_ago = Window.partitionBy("entity").orderBy(month_number).rangeBetween(-12, -12)
+    last_year = Window.partitionBy("entity").orderBy(F.year("date")).rangeBetween(-1, -1)
+    ytd = _ytd("entity")
+    dated = pnl.select(
+        "entity", "date", "revenue", "ebitda",
+        F.sum("revenue").over(year_ago).alias("_counterpart"),
+        F.when(F.count(F.lit(1)).over(last_year) == 12, F.sum("revenue").over(last_year)).alias("_last_year"),
+    )
+    staged = dated.select(
+        "entity", "date", "_last_year",
+        F.sum("revenue").over(ytd).cast(SUM_TYPE).alias("ytd_revenue"),
+        F.sum("ebitda").over(ytd).cast(SUM_TYPE).alias("ytd_ebitda"),
+        F.sum("_counterpart").over(ytd).alias("_so_far"),
+    )
+    outlook = F.when(F.col("_so_far") > 0, F.col("ytd_revenue").cast("double") * ratio(F.col("_last_year"), F.col("_so_far")))
+    return _with_budget(staged, annual).withColumn("outlook_revenue", outlook).select(
+        "entity",
+        F.col("date").alias("month"),
+        "ytd_revenue",
+        "ytd_ebitda",
+        "outlook_revenue",
+        (F.col("outlook_revenue") * ratio(F.col("ytd_ebitda"), F.col("ytd_revenue"))).alias("outlook_ebitda"),
+        F.col("annual_budget").cast(SUM_TYPE).alias("revenue_budget"),
+        growth(F.col("outlook_revenue"), F.col("annual_budget")).alias("outlook_vs_budget"),
+    )

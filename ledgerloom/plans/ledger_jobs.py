@@ -437,3 +437,8 @@ def entity_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's place among those of its country on growth and margin."""
     history = kpis.kpi_history(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))
     return group.entity_peer_ranking(history, read_table(spark, data_dir, "entities"))
+
+
+def full_year_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue and EBITDA of the whole year, as of every month."""
+    return kpis.full_year_outlook(monthly_pnl(spark, data_dir), annual_budget(spark, data_dir))

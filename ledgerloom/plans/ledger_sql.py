@@ -704,3 +704,24 @@ JOIN waterfalls w ON w.entity = k.entity AND w.date = k.month"""
 
 LEDGER_REPORT_PAGES_SQL = _with(*_KPI, UNIT_CTE) + REPORT_PAGES + f"""
 WHERE k.month = DATE '{jobs.PAGE_MONTH}'"""
+
+FULL_YEAR_OUTLOOK_SQL = _with(*_KPI) + """,
+seen AS (
+    SELECT k.entity, k.month, k.ytd_revenue, k.ytd_ebitda,
+        (SELECT CASE WHEN count(*) = 12 THEN sum(revenue) END FROM pnl p
+         WHERE p.entity = k.entity AND year(p.date) = year(k.month) - 1) AS last_year,
+        (SELECT sum(p.revenue) FROM pnl p JOIN pnl n ON n.entity = p.entity AND n.date = p.date + INTERVAL 1 YEAR
+         WHERE p.entity = k.entity AND year(n.date) = year(k.month) AND n.date <= k.month) AS so_far,
+        (SELECT coalesce(sum(b.budget), 0) FROM budget_cur b JOIN account_roles r ON b.account = r.account
+         WHERE b.entity = k.entity AND r.role = 'revenue') AS revenue_budget
+    FROM kpis k
+),
+outlooks AS (
+    SELECT *, CASE WHEN so_far > 0 AND last_year IS NOT NULL
+        THEN CAST(ytd_revenue AS DOUBLE) * CAST(last_year AS DOUBLE) / CAST(so_far AS DOUBLE) END AS outlook_revenue
+    FROM seen
+)
+SELECT entity, month, ytd_revenue, ytd_ebitda, outlook_revenue,
+    outlook_revenue * CAST(ytd_ebitda AS DOUBLE) / nullif(CAST(ytd_revenue AS DOUBLE), 0) AS outlook_ebitda, revenue_budget,
+    outlook_revenue / nullif(CAST(revenue_budget AS DOUBLE), 0) - 1 AS outlook_vs_budget
+FROM outlooks"""

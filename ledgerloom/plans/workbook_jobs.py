@@ -105,3 +105,11 @@ def workbook_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, cells(spark, data_dir), manifest(spark, data_dir), ledger_jobs.roles(spark, data_dir),
         read_table(spark, data_dir, "entities"), job_dir(spark, "workbook_report_pages"),
     )
+
+
+def workbook_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each entity's whole history from all its workbooks, and report on it."""
+    path = job_dir(spark, "workbook_history")
+    actuals = workbook_actuals_load(spark, data_dir)
+    wb_reports.merge_workbook_history(actuals, manifest(spark, data_dir)).write.parquet(path)
+    return wb_reports.merged_history_kpis(spark.read.parquet(path), ledger_jobs.roles(spark, data_dir))

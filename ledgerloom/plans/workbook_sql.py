@@ -252,3 +252,25 @@ WORKBOOK_REPORT_PAGES_SQL = _with(
     ledger_sql.PNL_CTE, ledger_sql.UNIT_CTE,
 ) + ledger_sql.REPORT_PAGES + """
 QUALIFY k.month = max(k.month) OVER (PARTITION BY k.entity)"""
+
+WORKBOOK_HISTORY_MERGE_SQL = _with(ISSUES_CTE, GRID_CTE) + """,
+offered AS (
+    SELECT DISTINCT a.entity, a.date, a.workbook_id, w.uploaded_at
+    FROM wb_actuals a JOIN workbook_files w ON a.workbook_id = w.workbook_id
+),
+chosen AS (
+    SELECT entity, date, workbook_id, count(*) OVER (PARTITION BY entity, date) AS n_workbooks FROM offered
+    QUALIFY row_number() OVER (PARTITION BY entity, date ORDER BY uploaded_at DESC, workbook_id DESC) = 1
+),
+tagged AS (
+    SELECT a.*, r.role FROM wb_actuals a
+    JOIN chosen c ON a.workbook_id = c.workbook_id AND a.date = c.date LEFT JOIN account_roles r ON a.account = r.account
+),""" + ledger_sql.PNL_CTE + """
+SELECT p.entity, p.date AS month, c.workbook_id, c.n_workbooks, p.revenue, p.ebitda, p.gross_margin, p.ebitda_margin,
+    CAST(p.revenue AS DOUBLE) / nullif(CAST(m.revenue AS DOUBLE), 0) - 1 AS rev_mom,
+    CAST(p.revenue AS DOUBLE) / nullif(CAST(y.revenue AS DOUBLE), 0) - 1 AS rev_yoy,
+    sum(p.revenue) OVER ytd AS ytd_revenue, sum(p.ebitda) OVER ytd AS ytd_ebitda
+FROM pnl p JOIN chosen c ON c.entity = p.entity AND c.date = p.date
+LEFT JOIN pnl m ON m.entity = p.entity AND m.date = p.date - INTERVAL 1 MONTH
+LEFT JOIN pnl y ON y.entity = p.entity AND y.date = p.date - INTERVAL 1 YEAR
+WINDOW ytd AS (PARTITION BY p.entity, year(p.date) ORDER BY p.date)"""

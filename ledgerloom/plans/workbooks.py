@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import AccountRoles
+from ledgerloom.functions.formatting import growth
 from ledgerloom.operators import kpis
 from ledgerloom.operators.pnl import pnl_by_month
 from ledgerloom.sources.store import materialize
@@ -112,3 +113,37 @@ def workbook_version_diff(cells: DataFrame, workbooks: DataFrame, roles: Account
         (F.col("revenue") - F.col("revenue_before")).cast("decimal(38,4)").alias("revenue_change"),
         (F.col("ebitda") - F.col("ebitda_before")).cast("decimal(38,4)").alias("ebitda_change"),
     )
+
+
+def merge_workbook_history(actuals: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """One history per entity from all workbook versions: each month whole from the newest upload that has it.
+
+    Returns balances by month, unit and account with the workbook they come from and
+    the number of workbooks that have the month. Nothing of older uploads mixes in.
+    """
+    per_month = actuals.groupBy("workbook_id", "entity", "date", "business_unit", "account").agg(
+        F.sum("value").cast("decimal(38,4)").alias("value"))
+    dated = per_month.join(workbooks.select("workbook_id", "uploaded_at"), "workbook_id")
+    months = Window.partitionBy("entity", "date")
+    newest = months.orderBy(F.desc("uploaded_at"), F.desc("workbook_id"))
+    return dated.select(
+        "entity", "date", "workbook_id", "business_unit", "account", "value",
+        F.first("workbook_id").over(newest).alias("_newest"),
+        F.size(F.collect_set("workbook_id").over(months)).cast("long").alias("n_workbooks"),
+    ).where(F.col("workbook_id") == F.col("_newest")).drop("_newest")
+
+
+def merged_history_kpis(merged: DataFrame, roles: AccountRoles) -> DataFrame:
+    """The P&L of a merged history with growth against calendar months and the year to date."""
+    keys = ("entity", "workbook_id", "n_workbooks")
+    pnl = pnl_by_month(merged, roles, keys=keys)
+    months = Window.partitionBy("entity").orderBy(F.year("date") * 12 + F.month("date"))
+    ytd = Window.partitionBy("entity", F.year("date")).orderBy("date")
+    revenue_before = lambda n: F.sum("revenue").over(months.rangeBetween(-n, -n))
+    return pnl.select(
+        "entity", F.col("date").alias("month"), "workbook_id", "n_workbooks", "revenue", "ebitda", "gross_margin",
+        "ebitda_margin", growth(F.col("revenue"), revenue_before(1)).alias("rev_mom"),
+        growth(F.col("revenue"), revenue_before(12)).alias("rev_yoy"),
+        F.sum("revenue").over(ytd).cast("decimal(38,4)").alias("ytd_revenue"),
+        F.sum("ebitda").over(ytd).cast("decimal(38,4)").alias("ytd_ebitda"),
+    )
