@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import passing_table, written
+from ledgerloom.llm.tables import free_shuffles, passing_table, written
 from ledgerloom.llm.words import TO_LOWER, span_hashes, text_slices, word_bounds
 
 HELD_WORDS = 2**19
@@ -220,7 +220,10 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         pa.table({"word": common.view(np.int64), "place": np.arange(1, len(common) + 1)}), "word long, place long")
     words = words.join(F.broadcast(numbers), "word", "left").select(F.coalesce("place", "word").alias("word"), "times")
     with passing_table(_counted_pairs(docs, text_col, common), "katz_pair_counts") as pairs:
-        return _fitted(words, pairs, word_counts, common, least_word)
+        free_shuffles(docs.sparkSession)
+        model = _fitted(words, pairs, word_counts, common, least_word)
+    free_shuffles(docs.sparkSession)
+    return model
 
 
 def _fitted(words: DataFrame, pairs: DataFrame, word_counts: dict[int, int], common: np.ndarray, least_word: int) -> Model:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,10 +26,22 @@ def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """A large intermediate table that is written for the steps inside ``with`` and deleted after them."""
     spark = df.sparkSession
     path = job_dir(spark, name)
-    yield written(df, name, path, "zstd")
+    table = written(df, name, path, "zstd")
+    del df
+    yield table
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the files of finished steps deleted before a large one starts.
+
+    Spark deletes the files of a shuffle when the driver's JVM drops the plan it
+    belongs to, which on a quiet driver can be long after its last use.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
