@@ -10,7 +10,15 @@ from ledgerloom.operators import kpis
 from ledgerloom.operators.pnl import pnl_by_month
 from ledgerloom.sources.ledger import actuals_from_ledger, budget_current
 from ledgerloom.sources.tables import BUDGET_LINES, LEDGER_ENTRIES
-from ledgerloom.streaming.ledger import start_ledger_stream, stream_kpis, stream_pnl
+from ledgerloom.streaming.ledger import (
+    TABLES,
+    LedgerReportSink,
+    arrivals,
+    changed_versions,
+    start_ledger_stream,
+    stream_kpis,
+    stream_pnl,
+)
 
 UTC = dt.timezone.utc
 
@@ -66,6 +74,24 @@ def test_stream_matches_batch_after_every_kind_of_arrival(spark, scratch_dir):
     assert feb["E"].cogs == Decimal("45") and feb["F"].revenue == Decimal("12")
 
 
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    """A batch that finished its tables but not its checkpoint comes again after a stop."""
+    arrived = [arrivals(spark.createDataFrame(rows, LEDGER_ENTRIES)) for rows in ARRIVALS]
+    sink = LedgerReportSink(scratch_dir, AccountRoles())
+    for batch_id in (0, 1, 1, 2):
+        sink(arrived[batch_id], batch_id)
+    delivered = spark.createDataFrame([r for rows in ARRIVALS for r in rows], LEDGER_ENTRIES)
+    want = pnl_by_month(actuals_from_ledger(delivered), AccountRoles())
+    assert normalized(map(tuple, stream_pnl(spark, scratch_dir).collect())) == normalized(map(tuple, want.collect()))
+
+
+def test_versions_are_compared_without_python(spark):
+    """Python called once per posting takes hours over a ledger of millions."""
+    arrived = arrivals(spark.createDataFrame(ARRIVALS[0], LEDGER_ENTRIES))
+    plan = changed_versions(arrived, spark.createDataFrame([], TABLES["versions"]))._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def _sheet(book, months, revenue):
     rows = [(book, "P&L", 4, 1, "s", "Business Unit", None), (book, "P&L", 4, 2, "s", "Account", None)]
     rows += [(book, "P&L", 4, 3 + i, "s", m, None) for i, m in enumerate(months)]
