@@ -479,6 +479,18 @@ def test_url_model_tells_unseen_urls_apart(spark):
     assert right >= 195
 
 
+def test_rare_url_sequences_count_too(spark, monkeypatch):
+    urls = spark.createDataFrame([(f"http://{'ab' if k % 3 else 'cd'}{k}.net/{k * k}", k % 3 > 0) for k in range(60)] * 2,
+                                 "url string, accepted boolean")
+    scores = []
+    for most in (10_000, 25):  # all weights in the constant, then nearly all in the table
+        monkeypatch.setattr(url_filter, "MOST_WEIGHTS", most)
+        model = url_filter.train(urls)
+        scores.append([row.score for row in url_filter.scored(urls, model).orderBy("url").collect()])
+        assert (model.rarer.count() > 0) == (most == 25)
+    assert len(scores[0]) == 120 and scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
 def test_url_weights_add_up_to_the_models_likelihood_ratio(spark):
     urls = [("http://aab.org/a", True), ("http://aba.org/b", True), ("http://bbb.com/a", False)]
     counts = url_filter.counted_sequences(spark.createDataFrame(urls, "url string, accepted boolean"))
