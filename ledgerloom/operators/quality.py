@@ -7,13 +7,13 @@ it was known at any load time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import AccountRoles
 from ledgerloom.functions.months import first_of_month, months_between_dates
 from ledgerloom.operators.pnl import pnl_by_month
-from ledgerloom.sources.ledger import ACTUALS_SOURCE_COLUMNS, ledger_actuals, ledger_current_state
+from ledgerloom.sources.ledger import ACTUALS_SOURCE_COLUMNS, latest_by_key, ledger_actuals, ledger_current_state
 
 SUM_TYPE = "decimal(38,4)"
 
@@ -76,26 +76,27 @@ def ledger_quality_summary(delivered: DataFrame, roles: AccountRoles) -> DataFra
     with map-side partial aggregation, so even a posting re-delivered
     millions of times collapses to one row per task before any shuffle, and
     the hot entity is spread over many tasks by its postings; per-entity
-    totals are then small partial aggregates.
+    totals are then small partial aggregates. The versions of a posting are
+    numbered in order rather than grouped, so that no task holds a second
+    table of all its postings.
     """
-    versions = (
-        delivered.select("entity", "entry_id", "loaded_at")
-        .groupBy("entity", "entry_id", "loaded_at")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("entity", "entry_id")
-        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
-    )
-    delivery = versions.groupBy("entity").agg(
-        F.sum("_rows").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_entries"),
-        (F.sum("_rows") - F.sum("_versions")).cast("long").alias("n_exact_copies"),
-        F.count(F.when(F.col("_versions") > 1, F.lit(1))).alias("n_corrected"),
+    versions = delivered.groupBy("entity", "entry_id", "loaded_at").agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = versions.withColumn(
+        "_version", F.row_number().over(Window.partitionBy("entry_id", "entity").orderBy("loaded_at")))
+    delivery = numbered.groupBy("entity").agg(
+        F.sum("_copies").cast("long").alias("n_rows"),
+        F.count_if(F.col("_version") == 1).alias("n_entries"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("n_exact_copies"),
+        F.count_if(F.col("_version") == 2).alias("n_corrected"),
     )
-    current = ledger_current_state(delivered, ACTUALS_SOURCE_COLUMNS)
-    per_account = current.groupBy("entity", "account", first_of_month(F.col("posting_date")).alias("month")).agg(
+    # Only whether amount and unit are there matters, so their values are not moved.
+    facts = delivered.select("entry_id", "loaded_at", "entity", "account", first_of_month(F.col("posting_date")).alias("month"),
+                             F.col("amount").isNull().alias("no_amount"), F.col("business_unit").isNull().alias("no_unit"))
+    current = latest_by_key(facts, ["entry_id"], [F.col("loaded_at").desc()])
+    per_account = current.groupBy("entity", "account", "month").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("amount").isNull()).alias("n_null_amount"),
-        F.count_if(F.col("business_unit").isNull()).alias("n_null_unit"),
+        F.count_if("no_amount").alias("n_null_amount"),
+        F.count_if("no_unit").alias("n_null_unit"),
     )
     state = roles.tag(per_account).groupBy("entity").agg(
         F.sum("n_null_amount").alias("n_null_amount"),

@@ -1,6 +1,7 @@
 """Plan shape of every batch report: no Python evaluation and no single-partition exchange."""
 
 import inspect
+import re
 
 import pytest
 
@@ -67,3 +68,11 @@ def test_ledger_is_scanned_once(spark, monkeypatch, name):
 def test_validation_reads_the_cells_once(spark):
     plan = workbook_jobs.workbook_validation(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert sum("formula#" in line for line in plan.split("\n") if "Relation" in line) == 1
+
+
+def test_quality_summary_holds_postings_once(spark):
+    """A task keeps one table of its delivered postings, not another one of their ids."""
+    plan = ledger_jobs.ledger_quality_summary(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = [re.sub(r"#\d+L?", "", found) for found in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan)]
+    assert "entity, entry_id, loaded_at" in keys
+    assert "entity, entry_id" not in keys
