@@ -26,8 +26,8 @@ from ledgerloom.llm.words import span_hashes, text_slices, word_bounds
 
 SEQUENCE_TOKENS = 4096
 MAX_OPEN = 1024
-KNOWN_WORDS = 2_000_000
-KNOWN_PIECES = 300_000
+KNOWN_WORDS = 500_000
+KNOWN_PIECES = 100_000
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
@@ -217,5 +217,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
         open_.recut(last=True)
         if open_.done:
             yield emit()
+        # The worker lives on for tasks of other steps, which need the room.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(run, PIECES)

@@ -99,6 +99,20 @@ def test_missing_segment_is_reported(spark, scratch_dir):
     assert [row.intact for row in warc.read_archives(spark, scratch_dir).collect()] == [False]
 
 
+def test_tokenizer_forgets_words_before_they_fill_the_worker():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+
+    def encode(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return words.encode(data, *word_bounds(data, np.array([0, len(data)]))[:2])[0].tolist()
+
+    first = encode("one two")
+    encode(" ".join(f"{i // 1000}-{i % 1000}" for i in range(600_000)))
+    assert encode("one two") == first
+    assert len(words.words) == 2
+
+
 def test_packing_keeps_every_token(docs, empty, odd):
     from tokenizers import Tokenizer
 
