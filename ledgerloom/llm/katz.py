@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ PLACE_BITS = 20
 HELD_PAIRS = 2**20
 DISCOUNTED_COUNTS = 5
 CHUNK_TOKENS = 4_000_000
+LOOKUP_SHARES = 3
 END = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -297,16 +299,24 @@ def score(docs: DataFrame, model: Model, columns: dict[str, Column], text_col: s
     sent = docs.select(F.col(text_col).cast("binary").alias("text"), *(c.alias(name) for name, c in columns.items()))
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in sent.schema[1:])
     local = sent.mapInArrow(run, f"{kept}n_tokens long, n_common long, add_one double, value double, rare array<long>")
-    local = written(local.withColumn("row", F.monotonically_increasing_id()), "katz_scores")
+    local = written(local.withColumn("row", F.monotonically_increasing_id()), "katz_scores", compression="zstd")
 
     # Tasks took every word they don't hold for an unseen one and every such pair for an unknown one.
     word_gain = F.col("single") + F.col("backoff") - F.lit(model.unseen)
     table = model.words.where(F.col("times") < model.least_word).select(
         F.col("word").alias("key"), "times", word_gain.cast("float").alias("gain")).union(
         model.pairs.where(F.col("times") < model.least_pair).select("key", F.lit(0).cast("long"), "gain"))
-    looked_up = local.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row").agg(
-        F.count_if(F.col("times") > 0).alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_add_one"),
-        F.sum("gain").alias("rare_value"))
+    # One share of the keys after the other: all lookups at once would take several times the disk.
+    shares = []
+    for share in range(LOOKUP_SHARES):
+        here = F.pmod("key", F.lit(LOOKUP_SHARES)) == share
+        found = local.select("row", F.explode(F.filter("rare", lambda key: F.pmod(key, F.lit(LOOKUP_SHARES)) == share)).alias("key"))
+        shares.append(written(found.join(table.where(here), "key").groupBy("row").agg(
+            F.count_if(F.col("times") > 0).alias("known"), F.sum(F.log10(F.col("times") + 1)).alias("add_one_gain"),
+            F.sum("gain").alias("gain")), "katz_lookups"))
+        free_shuffles(docs.sparkSession)
+    looked_up = reduce(DataFrame.unionByName, shares).groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("add_one_gain").alias("rare_add_one"), F.sum("gain").alias("rare_value"))
     zero = F.lit(0)
     return local.join(looked_up, "row", "left").select(
         *columns, "n_tokens", (F.col("n_common") + F.coalesce("rare_known", zero)).alias("n_known"),
