@@ -3,36 +3,23 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.store import job_dir
 
 
-def written(df: DataFrame, name: str, path: str | None = None, compression: str = "snappy") -> DataFrame:
+def written(df: DataFrame, name: str, path: str | None = None, compression: str = "snappy", rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared store (or to ``path``) and read it back.
 
     Later steps start from the files, so a lost executor costs only its own tasks.
+    Spark reads many rows of a file at once, so very large rows need files of few (``rows_per_file``).
     """
     path = path or job_dir(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """A large intermediate table that is written for the steps inside ``with`` and deleted after them."""
-    spark = df.sparkSession
-    path = job_dir(spark, name)
-    table = written(df, name, path, "zstd")
-    del df
-    yield table
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def free_shuffles(spark: SparkSession) -> None:
     """Have the files of finished steps deleted before a large one starts.
 

@@ -320,6 +320,19 @@ def test_katz_scores_equal_those_worked_out_by_hand(docs, held, monkeypatch):
         assert (scored[k].n_tokens, scored[k].n_known) == (len(counts) + 1, sum(c > 0 for c in counts) + 1)
 
 
+def test_katz_moves_pairs_of_common_words_in_blocks(docs, monkeypatch):
+    # With small ranges and few pairs held by tasks, most pairs are looked up in many blocks.
+    whole = katz.train(docs.where("doc_id % 4 != 1"))
+    expected = {row.doc_id: row for row in katz.score(docs, whole, {"doc_id": F.col("doc_id")}).collect()}
+    monkeypatch.setattr(katz, "RANGE_TOKENS", 200)
+    monkeypatch.setattr(katz, "HELD_PAIRS", 12)
+    monkeypatch.setattr(katz, "HOME_BITS", 3)
+    model = katz.train(docs.where("doc_id % 4 != 1"))
+    assert 10 < model.blocks.count() <= 1 + model.train_tokens // 200 < model.pairs.count() / 10
+    for row in katz.score(docs, model, {"doc_id": F.col("doc_id")}).collect():
+        assert row.score == pytest.approx(expected[row.doc_id].score, rel=1e-5)
+
+
 def test_katz_keeps_pairs_seen_once(docs):
     seen = collections.Counter(pair for text in TEXTS for own in [[None, *map(lower, words(text)), None]] for pair in zip(own, own[1:]))
     assert 1 in seen.values()
